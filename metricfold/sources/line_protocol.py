@@ -66,7 +66,7 @@ def _typed_value(v: Column) -> Column:
     digits = F.regexp_extract(v, r"^([+-]?\d+)[iu]$", 1)
     as_long = digits.try_cast("bigint")
     as_unsigned = digits.try_cast("decimal(20,0)")
-    unsigned_ok = as_unsigned.isNotNull() & (as_unsigned <= F.lit(18446744073709551615).cast("decimal(20,0)"))
+    unsigned_ok = as_unsigned.isNotNull() & (as_unsigned <= F.lit("18446744073709551615").cast("decimal(20,0)"))
     is_string = v.startswith('"')
     is_bool = v.isin(*TRUE_WORDS, *FALSE_WORDS)
     is_number = v.rlike(NUMBER)
@@ -137,21 +137,22 @@ def parse_line_rows(lines: DataFrame) -> DataFrame:
     return df.select("*", reason.alias("reason")).drop("_fits", "_has_time")
 
 
-def line_protocol_points(payloads: DataFrame) -> DataFrame:
+def line_protocol_points(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per (payload, line, field) of protocol-1 payloads, typed.
 
     Longs (``12i``), unsigned (``12u``, kept as decimal text in ``value_s``),
     booleans, quoted strings and doubles (nan and inf included). Times follow
     the payload's precision; a line without a time takes ``received_at``. A
-    line with any unparsable part gives no rows.
+    line with any unparsable part gives no rows. ``extra`` payload columns
+    are carried along after the point columns.
     """
     lines = parse_line_rows(body_lines(payloads.where(F.col("protocol") == 1)))
     good = lines.where(F.col("reason").isNull())
     return good.select(
         "payload_id", F.col("pos").cast("int").alias("pos"), "db", "measurement", "tags", "ts_ns",
-        F.inline("fields"),
+        *extra, F.inline("fields"),
     ).select(
-        "payload_id", "pos", "db", "measurement", "tags", "ts_ns", "field",
+        "payload_id", "pos", "db", "measurement", "tags", "ts_ns", *extra, "field",
         F.col("val.kind").alias("kind"), F.col("val.value_d").alias("value_d"),
         F.col("val.value_l").alias("value_l"), F.col("val.value_s").alias("value_s"),
         F.col("val.value_b").alias("value_b"),

@@ -69,10 +69,12 @@ def _telnet_rows(payloads: DataFrame) -> DataFrame:
     )
 
 
-def telnet_points(payloads: DataFrame) -> DataFrame:
+def telnet_points(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One point per accepted ``put metric timestamp value k=v...`` line of protocol-2 payloads."""
     rows = _telnet_rows(payloads).where(F.col("reason").isNull())
-    return rows.select("payload_id", F.col("pos").cast("int").alias("pos"), "db", "measurement", "tags", "ts_ns", "value")
+    return rows.select(
+        "payload_id", F.col("pos").cast("int").alias("pos"), "db", "measurement", "tags", "ts_ns", "value", *extra
+    )
 
 
 def telnet_rejects(payloads: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def _json_items(payloads: DataFrame) -> DataFrame:
     return df.select("*", reason.alias("reason"))
 
 
-def json_points(payloads: DataFrame) -> DataFrame:
+def json_points(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One point per accepted item of protocol-3 payloads (an object or an array of them).
 
     An item whose timestamp is not 10 or 13 digits, or whose value is not a
@@ -105,14 +107,14 @@ def json_points(payloads: DataFrame) -> DataFrame:
     metric, timestamp or value, gives no rows.
     """
     df = _json_items(payloads).where(F.col("reason").isNull())
-    df = df.select("payload_id", "db", F.posexplode("_items").alias("pos", "it"))
+    df = df.select("payload_id", "db", *extra, F.posexplode("_items").alias("pos", "it"))
     ts = epoch_digits_to_ns(F.col("it.timestamp"))
     value = F.when(F.col("it.value").rlike(NUMBER), parse_number(F.col("it.value")))
     return df.where(ts.isNotNull() & value.isNotNull()).select(
         "payload_id", F.col("pos").cast("int").alias("pos"), "db",
         metric_to_measurement(F.col("it.metric")).alias("measurement"),
         F.coalesce(F.col("it.tags"), F.create_map().cast("map<string,string>")).alias("tags"),
-        ts.alias("ts_ns"), value.alias("value"),
+        ts.alias("ts_ns"), value.alias("value"), *extra,
     )
 
 

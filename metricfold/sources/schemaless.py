@@ -15,22 +15,22 @@ from metricfold.sources import line_protocol, opentsdb
 from metricfold.sources.line_protocol import POINT_COLUMNS
 
 
-def _tsdb_long(points: DataFrame) -> DataFrame:
+def _tsdb_long(points: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return points.select(
-        "payload_id", "pos", "db", "measurement", "tags", "ts_ns",
+        "payload_id", "pos", "db", "measurement", "tags", "ts_ns", *extra,
         F.lit("_value").alias("field"), F.lit("double").alias("kind"),
         F.col("value").alias("value_d"), F.lit(None).cast("bigint").alias("value_l"),
         F.lit(None).cast("string").alias("value_s"), F.lit(None).cast("boolean").alias("value_b"),
     )
 
 
-def mixed_points(payloads: DataFrame) -> DataFrame:
-    """Union of the three protocol parsers in the long point form."""
+def mixed_points(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Union of the three protocol parsers in the long point form, plus ``extra`` payload columns."""
     return (
-        line_protocol.line_protocol_points(payloads)
-        .unionByName(_tsdb_long(opentsdb.telnet_points(payloads)))
-        .unionByName(_tsdb_long(opentsdb.json_points(payloads)))
-        .select(*POINT_COLUMNS)
+        line_protocol.line_protocol_points(payloads, extra)
+        .unionByName(_tsdb_long(opentsdb.telnet_points(payloads, extra), extra))
+        .unionByName(_tsdb_long(opentsdb.json_points(payloads, extra), extra))
+        .select(*POINT_COLUMNS, *extra)
     )
 
 
