@@ -58,13 +58,16 @@ def kv(k: Column, v: Column) -> Column:
 def last_wins_entries(entries) -> Column:
     """Keep, for each key of an array of (k, v) structs, only its last entry.
 
-    Maps built from the result never see a repeated key, whatever the
-    session's map key policy.
+    One left fold: each entry drops any earlier entry of its key from the
+    accumulator and is appended. The input expression is evaluated once, not
+    once per element. Maps built from the result never see a repeated key,
+    whatever the session's map key policy.
     """
     e = _col(entries)
-    return F.filter(
+    return F.aggregate(
         e,
-        lambda x, i: ~F.exists(F.slice(e, i + 2, F.greatest(F.size(e), F.lit(1))), lambda y: y["k"] == x["k"]),
+        F.slice(e, 1, 0),
+        lambda acc, x: F.concat(F.filter(acc, lambda y: y["k"] != x["k"]), F.array(x)),
     )
 
 
