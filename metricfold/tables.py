@@ -41,3 +41,25 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of :func:`work_root` for one job's outputs."""
     return "/".join([work_root(spark), "metricfold", *parts])
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+    """Read the landed table ``name`` as a file stream.
+
+    A table landed as a folder of files streams the folder, picking up new
+    files as they land; a table landed as one file streams its folder
+    filtered to that file name.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
