@@ -12,7 +12,7 @@ from metricfold.tables import job_dir, read_table
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     """csv_lines; each (upload_id, line_no) is one line."""
-    return read_table(spark, root, "csv_lines")
+    return read_table(spark, root, "csv_lines", spread=True)
 
 
 def csv_load(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from metricfold.tables import read_table
 
 
 def _points(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return schemaless.mixed_points(read_table(spark, root, "payloads"), extra)
+    return schemaless.mixed_points(read_table(spark, root, "payloads", spread=True), extra)
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:

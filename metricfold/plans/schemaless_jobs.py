@@ -19,7 +19,7 @@ from metricfold.tables import job_dir, read_table
 
 
 def payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "payloads")
+    return read_table(spark, root, "payloads", spread=True)
 
 
 def line_protocol_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -90,34 +90,30 @@ def mixed_protocol_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The schemaless write job.
 
     Steps: skip payloads already ingested (their ids are in the points or
-    quarantine tables), quarantine rejected lines and payloads, register new
-    series, append points partitioned by db, measurement and UTC day, and
-    write a one-row report of total lines and affected points. Returns the
-    points of this run's input, read back from the table.
+    quarantine tables), quarantine rejected lines and payloads, append points
+    partitioned by db, measurement and UTC day, register new series, and
+    write a one-row report of total and affected points. Payloads are parsed
+    once for points and once for rejects; the registry and the report are
+    read from the written points (a column-pruned scan), so nothing large is
+    cached. Returns the points of this run's input, read back.
     """
     base = job_dir(spark, "schemaless")
     pts_path, rej_path, reg_path = f"{base}/points", f"{base}/ingest_rejects", f"{base}/series"
     src = payloads(spark, root)
-    done = [t.select("payload_id") for t in (_existing(spark, pts_path), _existing(spark, rej_path)) if t is not None]
     todo = src
-    for d in done:
-        todo = todo.join(d.distinct(), "payload_id", "left_anti")
-    todo = todo.persist()
-    try:
-        schemaless.ingest_rejects(todo).write.mode("append").parquet(rej_path)
-        points = schemaless.mixed_points(todo, ("received_at", "ttl_days"))
-        registry = _existing(spark, reg_path)
-        register_new(series_candidates(points), registry, ["db", "series_id"]).write.mode("append").parquet(reg_path)
-        day = F.date_from_unix_date(floor_div(floor_div(F.col("ts_ns"), 1000), MICROS_PER_DAY).cast("int"))
-        append_partitions(
-            points.drop("received_at", "ttl_days").select("*", day.alias("day")), pts_path, ["db", "measurement", "day"]
-        )
-    finally:
-        todo.unpersist()
-    out = spark.read.parquet(pts_path).join(src.select("payload_id"), "payload_id", "left_semi")
-    report = out.agg(
+    for t in (_existing(spark, pts_path), _existing(spark, rej_path)):
+        if t is not None:
+            todo = todo.join(t.select("payload_id").distinct(), "payload_id", "left_anti")
+    schemaless.ingest_rejects(todo).write.mode("append").parquet(rej_path)
+    points = schemaless.mixed_points(todo, ("received_at", "ttl_days"))
+    day = F.date_from_unix_date(floor_div(floor_div(F.col("ts_ns"), 1000), MICROS_PER_DAY).cast("int"))
+    append_partitions(points.select("*", day.alias("day")), pts_path, ["db", "measurement", "day"])
+    mine = spark.read.parquet(pts_path).join(src.select("payload_id"), "payload_id", "left_semi")
+    registry = _existing(spark, reg_path)
+    register_new(series_candidates(mine), registry, ["db", "series_id"]).write.mode("append").parquet(reg_path)
+    report = mine.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("payload_id", "pos").alias("affected_rows"),
     )
     report.write.mode("overwrite").parquet(f"{base}/ingest_report")
-    return out.select(*line_protocol.POINT_COLUMNS)
+    return mine.select(*line_protocol.POINT_COLUMNS)

@@ -17,7 +17,7 @@ def _time_value(raw, tz: str):
 
 def time_normalize(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Record times of flat JSON records (key ts) and CSV lines (first field) on one ns axis."""
-    docs = read_table(spark, root, "json_docs")
+    docs = read_table(spark, root, "json_docs", spread=True)
     p = json_rule.flat_payloads(docs).where(F.col("_recs").isNotNull())
     j = p.select("payload_id", F.posexplode("_recs").alias("pos", "rec")).select(
         F.lit("json_docs").alias("source"), F.col("payload_id").alias("id"), F.col("pos").cast("int").alias("pos"),
@@ -25,7 +25,7 @@ def time_normalize(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame
             F.try_variant_get(F.try_element_at(F.col("rec"), F.lit(json_rule.TIME_KEY)), "$", "string"), "\u0000", ""
         ).alias("raw"),
     )
-    c = read_table(spark, root, "csv_lines").select(
+    c = read_table(spark, root, "csv_lines", spread=True).select(
         F.lit("csv_lines").alias("source"), F.col("upload_id").alias("id"), F.col("line_no").cast("int").alias("pos"),
         F.try_element_at(csv_upload.fields(F.col("text")), F.lit(1)).alias("raw"),
     )
@@ -36,19 +36,19 @@ def time_normalize(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame
 
 def time_render(spark: SparkSession, root: str, tz: str = "UTC", precision: str = "ms") -> DataFrame:
     """RFC 3339 text of each schemaless point time in ``tz`` with 3, 6 or 9 fraction digits."""
-    pts = schemaless.mixed_points(read_table(spark, root, "payloads"))
+    pts = schemaless.mixed_points(read_table(spark, root, "payloads", spread=True))
     d = pts.select("payload_id", "pos", "ts_ns").distinct()
     return d.select("payload_id", "pos", "ts_ns", rfc3339(F.col("ts_ns"), tz, precision).alias("rendered"))
 
 
 def typed_render(spark: SparkSession, root: str) -> DataFrame:
     """Unsigned line-protocol values as decimal text and CSV n3 bytes as lower-case hex."""
-    u = line_protocol.line_protocol_points(read_table(spark, root, "payloads")).where(F.col("kind") == "unsigned")
+    u = line_protocol.line_protocol_points(read_table(spark, root, "payloads", spread=True)).where(F.col("kind") == "unsigned")
     u = u.select(
         F.lit("unsigned").alias("source"), F.col("payload_id").alias("id"), F.col("pos").cast("bigint").alias("pos"),
         F.col("value_s").alias("text"),
     )
-    rows = csv_upload.csv_rows(read_table(spark, root, "csv_lines"))
+    rows = csv_upload.csv_rows(read_table(spark, root, "csv_lines", spread=True))
     b = rows.where(F.col("n3").isNotNull()).select(
         F.lit("binary").alias("source"), F.col("upload_id").alias("id"), F.col("line_no").cast("bigint").alias("pos"),
         hex_lower(F.col("n3")).alias("text"),

@@ -19,12 +19,11 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
-    Each task sorts its rows by the partition columns, so it writes one file
-    per partition it holds; no shuffle puts a whole (possibly hot) partition
-    into one task.
+    Rows are placed with :func:`rebalanced`, so files stay few and of even
+    size however hot one partition is.
     """
     (
-        df.sortWithinPartitions(*by)
+        rebalanced(df, by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
@@ -33,4 +32,17 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
 
 
 def append_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    df.write.mode("append").partitionBy(*by).parquet(path)
+    """Append ``df`` to the table at ``path`` partitioned by ``by``, placed by :func:`rebalanced`."""
+    rebalanced(df, by).write.mode("append").partitionBy(*by).parquet(path)
+
+
+def rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    The REBALANCE hint shuffles on ``by`` and lets adaptive execution split a
+    partition value that is too large over several tasks and merge small
+    ones, so each table partition gets a few evenly sized files instead of
+    one file per task. Each task then sorts by ``by`` and keeps one file open
+    at a time.
+    """
+    return df.hint("rebalance", *by).sortWithinPartitions(*by)

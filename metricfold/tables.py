@@ -10,9 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Load one landed table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Load one landed table ``<root>/<name>.parquet``.
+
+    With ``spread``, a table whose scan yields fewer partitions than the
+    cluster's default parallelism (one large file or row group) is
+    redistributed round-robin first, so CPU-heavy parsing runs on every
+    core. A table landed as many files already splits by itself and is left
+    as it is.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        want = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
+    return df
 
 
 def table_path(root: str, name: str) -> str:
