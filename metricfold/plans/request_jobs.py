@@ -139,3 +139,38 @@ def failed_request_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return fails.join(all_q, ["day", "endpoint"]).select(
         "day", "endpoint", "result_code", "failures", (F.col("failures") / F.col("_all")).alias("share")
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+INGEST_ROLLUP_SQL = """
+SELECT make_timestamp((floor(epoch_us(started_at) / 15000000) * 15000000 + 15000000)::BIGINT) AS window_end,
+       endpoint,
+       count(*) AS total,
+       sum(CASE WHEN result_code = 0 AND ended_at IS NOT NULL THEN 1 ELSE 0 END) AS success,
+       sum(CASE WHEN result_code <> 0 THEN 1 ELSE 0 END) AS fail,
+       sum(CASE WHEN ended_at IS NULL THEN 1 ELSE 0 END) AS in_flight,
+       sum("rows") AS "rows",
+       sum(affected_rows) AS affected
+FROM request_log WHERE phase = 'write'
+GROUP BY ALL
+"""
+
+FAILED_REQUEST_BREAKDOWN_SQL = """
+WITH l AS (SELECT qid, endpoint, result_code, CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day FROM request_log),
+f AS (SELECT day, endpoint, result_code, count(DISTINCT qid) AS failures FROM l WHERE result_code <> 0 GROUP BY ALL),
+a AS (SELECT day, endpoint, count(DISTINCT qid) AS n FROM l GROUP BY ALL)
+SELECT f.day, f.endpoint, f.result_code, f.failures, f.failures / a.n AS share
+FROM f JOIN a USING (day, endpoint)
+"""
+
+USER_REQUEST_ROLLUP_SQL = """
+WITH q AS (
+  SELECT qid, min(started_at) AS start, first("user") AS "user",
+         max(CASE WHEN result_code <> 0 THEN 1 ELSE 0 END) AS failed,
+         max(CASE WHEN ended_at IS NULL THEN 1 ELSE 0 END) AS open
+  FROM request_log GROUP BY qid
+)
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS day, "user", count(*) AS requests,
+       sum(failed) AS failed, sum(open) AS unfinished
+FROM q GROUP BY ALL
+"""

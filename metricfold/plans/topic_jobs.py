@@ -56,3 +56,28 @@ def topic_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_replicate(spark: SparkSession, root: str, exclude_origin: bool = True) -> DataFrame:
     return feed_stream.replicate(spark, root, fd.DEFAULT_TOPIC, exclude_origin)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+TOPIC_OFFSETS_SQL = """
+WITH c AS (
+  SELECT group_id, topic, vgroup,
+         arg_max(committed_offset, (committed_at, committed_offset)) AS committed
+  FROM consumer_commits GROUP BY group_id, topic, vgroup
+), b AS (
+  SELECT topic, vgroup, min("offset") AS "begin", max("offset") + 1 AS "end"
+  FROM change_feed GROUP BY topic, vgroup
+)
+SELECT c.group_id, c.topic, c.vgroup, b."begin", b."end", c.committed, b."end" - c.committed AS lag
+FROM c LEFT JOIN b USING (topic, vgroup)
+"""
+
+TOPIC_RESUME_SQL = """
+WITH c AS (
+  SELECT group_id, topic, vgroup,
+         arg_max(committed_offset, (committed_at, committed_offset)) AS committed
+  FROM consumer_commits GROUP BY group_id, topic, vgroup
+), m AS (SELECT DISTINCT topic, vgroup, "offset" FROM change_feed)
+SELECT c.group_id, c.topic, c.vgroup, m."offset"
+FROM c JOIN m USING (topic, vgroup) WHERE m."offset" >= c.committed
+"""
