@@ -48,8 +48,10 @@ def register_new(candidates: DataFrame, registry: DataFrame | None, key: list[st
 
     The registry holds one row per series, so it grows with the number of
     series rather than with the data; the anti-join shuffles both on the key
-    (or broadcasts the registry when Spark's size estimate allows).
+    (or broadcasts the registry when Spark's size estimate allows). The
+    result keeps the candidates' column order, so appended files share one
+    layout.
     """
     if registry is None:
         return candidates
-    return candidates.join(registry.select(*key).distinct(), key, "left_anti")
+    return candidates.join(registry.select(*key).distinct(), key, "left_anti").select(*candidates.columns)
