@@ -167,3 +167,35 @@ def test_percentiles_approx_within_rank_error(spark):
         lo = s[max(0, min(n - 1, math.floor(n * (r.p - 1) / 100)))]
         hi = s[max(0, min(n - 1, math.floor(n * (r.p + 1) / 100)))]
         assert lo <= r.value <= hi
+
+
+
+def _expanded(vals_rates):
+    """Brute force: every value repeated by its StatsD timing weight trunc(1/rate), sorted."""
+    out = []
+    for v, rate in vals_rates:
+        out.extend([v] * (1 if rate <= 0 else math.floor(1.0 / rate)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("eps,splits", [(0.005, 64), (0.02, 3), (0.05, 1)])
+def test_percentiles_approx_summaries_bound_rank(spark, eps, splits):
+    # thousands of distinct values in one hot key, so each sub-group keeps only a summary
+    rates = [1.0, 0.5, 0.1, 1.0, 0.25]
+    vr = [(round(((i * 7919) % 5003) / 7.0, 3), rates[i % 5]) for i in range(6000)]
+    vr += [(-1.5, 1.0), (0.0, 1.0), (1e9, 0.1)]  # odd rows: negative, zero, huge outlier with weight 10
+    rows = [(1, i, 0, f"t:{v}|ms|@{r}") for i, (v, r) in enumerate(vr)]
+    rows.append((2, 0, 0, "other:5|ms"))  # a second key with a single sample
+    ps = (0.0, 1.0, 25.0, 50.0, 90.0, 99.0, 100.0)
+    out = statsd_agg.statsd_percentiles_approx(samples(spark, rows), ps=ps, eps=eps, splits=splits).collect()
+    s = _expanded(vr)
+    n = len(s)
+    hot = [r for r in out if r.name == "t"]
+    assert sorted(r.p for r in hot) == sorted(ps)
+    for r in hot:
+        rank = min(math.floor(n * r.p / 100), n - 1)
+        below = sum(1 for x in s if x < r.value)
+        upto = below + s.count(r.value)
+        assert upto > rank, (r.p, r.value)
+        assert below < rank + eps * n, (r.p, r.value)
+    assert {r.value for r in out if r.name == "other"} == {5.0}
