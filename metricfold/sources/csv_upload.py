@@ -8,7 +8,7 @@ judged with one shuffle and lines never pass through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricfold.functions.timeutil import datetime_text_to_ns, ns_to_timestamp
@@ -78,16 +78,26 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def upload_verdicts(typed: DataFrame) -> DataFrame:
+    """One row per upload: why the whole upload is rejected (``reason``), or NULL.
+
+    The first bad line's problem wins; otherwise lines of unequal width
+    reject the upload (some width differs from the first line's exactly
+    when the smallest and largest widths differ). All parts are aggregates
+    that combine map-side, so a huge upload costs one partial row per task.
+    """
+    v = typed.groupBy("upload_id").agg(
+        F.min_by("bad", F.when(F.col("bad").isNotNull(), F.col("line_no"))).alias("_b0"),
+        F.min("width").alias("_wmin"), F.max("width").alias("_wmax"),
+    )
+    reason = F.when(F.col("_b0").isNotNull(), F.col("_b0")).when(F.col("_wmin") != F.col("_wmax"), F.lit("unequal_width"))
+    return v.select("upload_id", reason.alias("reason"))
+
+
 def judged_uploads(lines: DataFrame) -> DataFrame:
     """Typed lines with ``reason``: why their whole upload is rejected, or NULL."""
     t = typed_lines(lines)
-    up = Window.partitionBy("upload_id")
-    first_width = F.min_by("width", "line_no").over(up)
-    first_bad = F.min_by("bad", F.when(F.col("bad").isNotNull(), F.col("line_no"))).over(up)
-    t = t.select("*", first_width.alias("_w0"), first_bad.alias("_b0"))
-    t = t.select("*", F.max((F.col("width") != F.col("_w0")).cast("int")).over(up).alias("_wd"))
-    reason = F.when(F.col("_b0").isNotNull(), F.col("_b0")).when(F.col("_wd") == 1, F.lit("unequal_width"))
-    return t.select("*", reason.alias("reason")).drop("_w0", "_b0", "_wd")
+    return t.join(upload_verdicts(t), "upload_id").select(*t.columns, "reason")
 
 
 def csv_rows(lines: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def test_csv_quoting_nulls_and_rejection(spark):
         (3, 0, "1772409600000,1,2.5," + "y" * 31),
         (4, 0, "1772409600000,3000000000,2.5,x"),
         (5, 0, "1772409600000,1,2.5,x,extra"),
+        (6, 0, "1772409600000,1,2.5,x"),
+        (6, 1, "1772409600000,1,2.5,x,extra"),
+        (7, 2, "1772409600000,1"),
+        (7, 0, "1772409600000,1,2.5,x"),
+        (7, 1, "1772409600000,3000000000,2.5,x"),
     ]
     df = lines(spark, rows)
     ok = {(r.upload_id, r.line_no): r for r in csv_upload.csv_rows(df).collect()}
@@ -69,6 +74,6 @@ def test_csv_quoting_nulls_and_rejection(spark):
     assert ok[(1, 0)].n3 == b'a,"b"' and ok[(1, 0)].n1 == 1
     assert ok[(1, 1)].n1 is None and ok[(1, 1)].n2 is None and ok[(1, 1)].n3 == b""
     rej = {r.upload_id: r.reason for r in csv_upload.csv_rejects(df).collect()}
-    assert rej == {2: "too_few_columns", 3: "n3_too_long", 4: "bad_n1"}
+    assert rej == {2: "too_few_columns", 3: "n3_too_long", 4: "bad_n1", 6: "unequal_width", 7: "bad_n1"}
     co = {(r.upload_id, r.line_no): r for r in csv_upload.coerced(df).collect()}
     assert co[(4, 0)].ok is False and co[(4, 0)].n1 is None and co[(4, 0)].n2 == 2.5
