@@ -23,8 +23,29 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return statsd.dedup_lines(read_table(spark, root, "statsd_lines"))
 
 
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """statsd_lines as landed, copies included, spread over the cluster when read as few partitions."""
+    return read_table(spark, root, "statsd_lines", spread=True)
+
+
+# Parsing runs where the lines are read, before any shuffle, so the
+# regular-expression work has the scan's parallelism; retransmitted copies
+# (identical rows, about 1%) are parsed too and dropped afterwards by the
+# parsed row's key, which leaves exactly the rows parsing the de-duplicated
+# lines would give. De-duplicating first would put the parsing behind a
+# shuffle that adaptive execution may coalesce into few tasks.
+LINE_KEY = ["packet_id", "line_no"]
+SAMPLE_KEY = ["packet_id", "line_no", "group_pos"]
+
+
 def samples(spark: SparkSession, root: str, datadog_tags: bool = False) -> DataFrame:
-    return statsd.statsd_samples(lines(spark, root), datadog_tags)
+    """Typed samples of the de-duplicated lines."""
+    return statsd.statsd_samples(landed_lines(spark, root), datadog_tags).dropDuplicates(SAMPLE_KEY)
+
+
+def rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines or line tails of the de-duplicated lines."""
+    return statsd.statsd_rejects(landed_lines(spark, root)).dropDuplicates(LINE_KEY)
 
 
 def statsd_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +55,7 @@ def statsd_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def statsd_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of unparsable lines, written to the work folder and read back."""
-    out = statsd.statsd_rejects(lines(spark, root))
+    out = rejects(spark, root)
     return replace_table(out, job_dir(spark, "statsd", "rejects"))
 
 
@@ -69,16 +90,15 @@ def statsd_flush(spark: SparkSession, root: str) -> DataFrame:
     partition overwrite, so a rerun over the same input replaces each day it
     touches with the same rows and leaves the table unchanged.
     """
-    ln = lines(spark, root)
-    replace_table(statsd.statsd_rejects(ln), job_dir(spark, "statsd", "rejects"))
-    points = statsd_agg.flush_points(statsd.statsd_samples(ln))
+    replace_table(rejects(spark, root), job_dir(spark, "statsd", "rejects"))
+    points = statsd_agg.flush_points(samples(spark, root))
     path = job_dir(spark, "statsd", "points")
     overwrite_partitions(points.select("*", utc_day("window_end").alias("day")), path, ["day"])
     return spark.read.parquet(path).select("window_end", "name", "tags", "fields")
 
 
 def dogstatsd_events(spark: SparkSession, root: str) -> DataFrame:
-    return statsd.dogstatsd_events(lines(spark, root))
+    return statsd.dogstatsd_events(landed_lines(spark, root)).dropDuplicates(LINE_KEY)
 
 
 def tag_enrich(spark: SparkSession, root: str) -> DataFrame:

@@ -199,3 +199,13 @@ def test_percentiles_approx_summaries_bound_rank(spark, eps, splits):
         assert upto > rank, (r.p, r.value)
         assert below < rank + eps * n, (r.p, r.value)
     assert {r.value for r in out if r.name == "other"} == {5.0}
+
+
+def test_parse_then_drop_copies_equals_drop_then_parse(spark, small):
+    from metricfold.plans import statsd_jobs
+    from metricfold.tables import read_table
+
+    dedup_first = statsd.statsd_samples(statsd.dedup_lines(read_table(spark, small, "statsd_lines")))
+    assert sorted(statsd_jobs.samples(spark, small).collect()) == sorted(dedup_first.collect())
+    rej_first = statsd.statsd_rejects(statsd.dedup_lines(read_table(spark, small, "statsd_lines")))
+    assert sorted(statsd_jobs.rejects(spark, small).collect()) == sorted(rej_first.collect())
