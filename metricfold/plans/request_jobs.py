@@ -174,3 +174,51 @@ SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS day, "user", count(*) AS reques
        sum(failed) AS failed, sum(open) AS unfinished
 FROM q GROUP BY ALL
 """
+
+# Leading white space a statement's class skips, and every (Unicode) white-space character the
+# normalized form drops, as RE2 classes.
+_SQL_CLASS = r"""CASE WHEN sql IS NULL THEN NULL
+            WHEN lower(substr(regexp_replace(sql, '^[ \t\r\n]+', ''), 1, 6)) = 'insert' THEN 'insert'
+            WHEN lower(substr(regexp_replace(sql, '^[ \t\r\n]+', ''), 1, 6)) = 'select' THEN 'select'
+            ELSE 'other' END"""
+
+STATEMENT_CLASSIFY_SQL = rf"""
+SELECT DISTINCT qid, {_SQL_CLASS} AS class,
+       lower(regexp_replace(sql, '[\t\n\x0B\f\r\x{{85}}\p{{Z}}]+', '', 'g')) AS normalized
+FROM request_log WHERE sql IS NOT NULL
+"""
+
+QUERY_AUDIT_SQL = r"""
+SELECT qid, sql, "user", ip, source_port, app, receive_time, free_time, get_conn_us, query_us, fetch_us,
+       epoch_us(free_time) - epoch_us(receive_time) AS total_us
+FROM (
+  SELECT qid, any_value(sql) AS sql, any_value("user") AS "user", any_value(ip) AS ip,
+         any_value(source_port) AS source_port, any_value(app) AS app,
+         min(started_at) AS receive_time,
+         CASE WHEN bool_or(ended_at IS NULL) THEN NULL ELSE max(ended_at) END AS free_time,
+         CASE WHEN bool_or(phase = 'connect' AND ended_at IS NULL) THEN NULL
+              ELSE sum(CASE WHEN phase = 'connect' THEN epoch_us(ended_at) - epoch_us(started_at) END) END AS get_conn_us,
+         CASE WHEN bool_or(phase = 'query' AND ended_at IS NULL) THEN NULL
+              ELSE sum(CASE WHEN phase = 'query' THEN epoch_us(ended_at) - epoch_us(started_at) END) END AS query_us,
+         CASE WHEN bool_or(phase = 'fetch' AND ended_at IS NULL) THEN NULL
+              ELSE sum(CASE WHEN phase = 'fetch' THEN epoch_us(ended_at) - epoch_us(started_at) END) END AS fetch_us
+  FROM request_log WHERE phase IN ('connect', 'query', 'fetch') GROUP BY qid
+)
+"""
+
+SLOW_QUERY_TOP_SQL = rf"""
+WITH r AS (
+  SELECT qid, min(started_at) AS receive_time, max(ended_at) AS free_time,
+         bool_or(ended_at IS NULL) AS open, any_value(sql) AS sql
+  FROM request_log WHERE phase IN ('connect', 'query', 'fetch') GROUP BY qid
+), a AS (
+  SELECT qid, CAST(receive_time AT TIME ZONE 'UTC' AS DATE) AS day,
+         epoch_us(free_time) - epoch_us(receive_time) AS total_us, {_SQL_CLASS} AS class
+  FROM r WHERE NOT open
+), ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY total_us DESC, qid) AS INTEGER) AS rank,
+         qid, total_us, class
+  FROM a
+)
+SELECT * FROM ranked WHERE rank <= 20
+"""

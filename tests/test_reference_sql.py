@@ -16,6 +16,9 @@ CASES = [
     ("ingest_rollup", request_jobs.ingest_rollup, request_jobs.INGEST_ROLLUP_SQL),
     ("failed_request_breakdown", request_jobs.failed_request_breakdown, request_jobs.FAILED_REQUEST_BREAKDOWN_SQL),
     ("user_request_rollup", request_jobs.user_request_rollup, request_jobs.USER_REQUEST_ROLLUP_SQL),
+    ("statement_classify", request_jobs.statement_classify, request_jobs.STATEMENT_CLASSIFY_SQL),
+    ("query_audit", request_jobs.query_audit, request_jobs.QUERY_AUDIT_SQL),
+    ("slow_query_top", request_jobs.slow_query_top, request_jobs.SLOW_QUERY_TOP_SQL),
 ]
 
 
