@@ -222,3 +222,28 @@ WITH r AS (
 )
 SELECT * FROM ranked WHERE rank <= 20
 """
+
+# In flight at a window end W, stated directly: same transport and class, started before W, not
+# finished by W.
+REQUEST_ROLLUP_SQL = rf"""
+WITH q AS (
+  SELECT qid, min(started_at) AS start,
+         CASE WHEN bool_or(ended_at IS NULL) THEN NULL ELSE max(ended_at) END AS finish,
+         bool_or(result_code <> 0) AS failed, any_value(transport) AS transport, any_value(sql) AS sql
+  FROM request_log WHERE phase IN ('connect', 'query', 'fetch') GROUP BY qid
+), r AS (
+  SELECT start, finish, failed, transport, {_SQL_CLASS} AS class,
+         make_timestamp((floor(epoch_us(start) / 15000000) * 15000000 + 15000000)::BIGINT) AS window_end
+  FROM q
+), w AS (
+  SELECT window_end, transport, class, count(*) AS total,
+         sum(CASE WHEN finish IS NOT NULL AND NOT failed THEN 1 ELSE 0 END) AS success,
+         sum(CASE WHEN failed THEN 1 ELSE 0 END) AS fail
+  FROM r GROUP BY ALL
+)
+SELECT w.window_end, w.transport, w.class, w.total, w.success, w.fail,
+       (SELECT count(*) FROM r
+        WHERE r.transport IS NOT DISTINCT FROM w.transport AND r.class IS NOT DISTINCT FROM w.class
+          AND r.start < w.window_end AND (r.finish IS NULL OR r.finish > w.window_end)) AS in_flight
+FROM w
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("statement_classify", request_jobs.statement_classify, request_jobs.STATEMENT_CLASSIFY_SQL),
     ("query_audit", request_jobs.query_audit, request_jobs.QUERY_AUDIT_SQL),
     ("slow_query_top", request_jobs.slow_query_top, request_jobs.SLOW_QUERY_TOP_SQL),
+    ("request_rollup", request_jobs.request_rollup, request_jobs.REQUEST_ROLLUP_SQL),
 ]
 
 
