@@ -247,3 +247,11 @@ SELECT w.window_end, w.transport, w.class, w.total, w.success, w.fail,
           AND r.start < w.window_end AND (r.finish IS NULL OR r.finish > w.window_end)) AS in_flight
 FROM w
 """
+
+PREPARED_AUDIT_SQL = r"""
+WITH p AS (SELECT qid, any_value(stmt) AS stmt FROM request_log WHERE phase = 'prepare' GROUP BY qid)
+SELECT l.log_id, l.qid, l.phase AS action, p.stmt, l.result_code,
+       coalesce(epoch_us(l.ended_at) - epoch_us(l.started_at), -1) AS duration_us, l.bind_data AS data
+FROM request_log l LEFT JOIN p USING (qid)
+WHERE l.phase IN ('prepare', 'bind', 'exec')
+"""

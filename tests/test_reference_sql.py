@@ -20,6 +20,7 @@ CASES = [
     ("query_audit", request_jobs.query_audit, request_jobs.QUERY_AUDIT_SQL),
     ("slow_query_top", request_jobs.slow_query_top, request_jobs.SLOW_QUERY_TOP_SQL),
     ("request_rollup", request_jobs.request_rollup, request_jobs.REQUEST_ROLLUP_SQL),
+    ("prepared_audit", request_jobs.prepared_audit, request_jobs.PREPARED_AUDIT_SQL),
 ]
 
 
