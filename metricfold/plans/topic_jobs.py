@@ -81,3 +81,22 @@ WITH c AS (
 SELECT c.group_id, c.topic, c.vgroup, m."offset"
 FROM c JOIN m USING (topic, vgroup) WHERE m."offset" >= c.committed
 """
+
+TOPIC_QUERY_SQL = """
+SELECT DISTINCT topic, vgroup, "offset", table_name, make_timestamp(point.ts_ns // 1000) AS ts,
+       point.current AS current
+FROM change_feed
+WHERE topic = 'plant_all' AND kind = 'data' AND point.current > 10
+"""
+
+TOPIC_SEEK_SQL = """
+WITH m AS (SELECT DISTINCT vgroup, "offset", table_name, kind FROM change_feed WHERE topic = 'plant_all'),
+s AS (SELECT vgroup, min("offset") + 10 AS start FROM m GROUP BY vgroup)
+SELECT m.vgroup, m."offset", m.table_name, m.kind FROM m JOIN s USING (vgroup) WHERE m."offset" >= s.start
+"""
+
+TOPIC_META_EVENTS_SQL = """
+SELECT DISTINCT topic, vgroup, "offset", table_name, meta.action AS action, meta.table_type AS table_type,
+       meta.column_name AS column_name, meta.column_type AS column_type
+FROM change_feed WHERE kind = 'meta'
+"""

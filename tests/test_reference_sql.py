@@ -21,6 +21,9 @@ CASES = [
     ("slow_query_top", request_jobs.slow_query_top, request_jobs.SLOW_QUERY_TOP_SQL),
     ("request_rollup", request_jobs.request_rollup, request_jobs.REQUEST_ROLLUP_SQL),
     ("prepared_audit", request_jobs.prepared_audit, request_jobs.PREPARED_AUDIT_SQL),
+    ("topic_query", topic_jobs.topic_query, topic_jobs.TOPIC_QUERY_SQL),
+    ("topic_seek", topic_jobs.topic_seek, topic_jobs.TOPIC_SEEK_SQL),
+    ("topic_meta_events", topic_jobs.topic_meta_events, topic_jobs.TOPIC_META_EVENTS_SQL),
 ]
 
 
