@@ -22,7 +22,7 @@ def csv_load(spark: SparkSession, root: str) -> DataFrame:
     nothing. Rows are appended partitioned by target. Returns this input's
     rows read back from the table.
     """
-    base = job_dir(spark, "csv")
+    base = job_dir(spark, root, "csv")
     rows_path, rej_path = f"{base}/rows", f"{base}/rejects"
     src = _lines(spark, root)
     todo = src

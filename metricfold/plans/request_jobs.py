@@ -96,7 +96,7 @@ def audit_records(spark: SparkSession, root: str, start: str | None = None, end:
 def query_audit(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Audit record per SQL query of the period, also written as CSV files under the work folder."""
     out = audit_records(spark, root, start, end).drop("class")
-    path = job_dir(spark, "audit", "queries")
+    path = job_dir(spark, root, "audit", "queries")
     out.write.mode("overwrite").option("header", True).csv(path)
     return out
 
@@ -111,7 +111,7 @@ def prepared_audit(spark: SparkSession, root: str, start: str | None = None, end
         "log_id", "qid", F.col("phase").alias("action"), stmt.alias("stmt"), "result_code",
         dur.cast("bigint").alias("duration_us"), F.col("bind_data").alias("data"),
     )
-    path = job_dir(spark, "audit", "prepared")
+    path = job_dir(spark, root, "audit", "prepared")
     out.write.mode("overwrite").option("header", True).csv(path)
     return out
 

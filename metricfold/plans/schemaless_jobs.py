@@ -36,7 +36,7 @@ def opentsdb_json_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_validate(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines and payloads with a reason, written as the quarantine table."""
-    return replace_table(schemaless.ingest_rejects(payloads(spark, root)), job_dir(spark, "schemaless", "rejects"))
+    return replace_table(schemaless.ingest_rejects(payloads(spark, root)), job_dir(spark, root, "schemaless", "rejects"))
 
 
 def series_candidates(points: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def series_register(spark: SparkSession, root: str) -> DataFrame:
     Only series not yet in the registry are appended; a rerun appends nothing.
     """
     points = schemaless.mixed_points(payloads(spark, root), ("received_at", "ttl_days"))
-    path = job_dir(spark, "schemaless", "series")
+    path = job_dir(spark, root, "schemaless", "series")
     registry = _existing(spark, path)
     new = register_new(series_candidates(points), registry, ["db", "series_id"])
     new.write.mode("append").parquet(path)
@@ -97,7 +97,7 @@ def mixed_protocol_ingest(spark: SparkSession, root: str) -> DataFrame:
     read from the written points (a column-pruned scan), so nothing large is
     cached. Returns the points of this run's input, read back.
     """
-    base = job_dir(spark, "schemaless")
+    base = job_dir(spark, root, "schemaless")
     pts_path, rej_path, reg_path = f"{base}/points", f"{base}/ingest_rejects", f"{base}/series"
     src = payloads(spark, root)
     todo = src

@@ -56,7 +56,7 @@ def statsd_parse(spark: SparkSession, root: str) -> DataFrame:
 def statsd_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of unparsable lines, written to the work folder and read back."""
     out = rejects(spark, root)
-    return replace_table(out, job_dir(spark, "statsd", "rejects"))
+    return replace_table(out, job_dir(spark, root, "statsd", "rejects"))
 
 
 def statsd_counter(spark: SparkSession, root: str) -> DataFrame:
@@ -90,9 +90,9 @@ def statsd_flush(spark: SparkSession, root: str) -> DataFrame:
     partition overwrite, so a rerun over the same input replaces each day it
     touches with the same rows and leaves the table unchanged.
     """
-    replace_table(rejects(spark, root), job_dir(spark, "statsd", "rejects"))
+    replace_table(rejects(spark, root), job_dir(spark, root, "statsd", "rejects"))
     points = statsd_agg.flush_points(samples(spark, root))
-    path = job_dir(spark, "statsd", "points")
+    path = job_dir(spark, root, "statsd", "points")
     overwrite_partitions(points.select("*", utc_day("window_end").alias("day")), path, ["day"])
     return spark.read.parquet(path).select("window_end", "name", "tags", "fields")
 

@@ -100,3 +100,23 @@ SELECT DISTINCT topic, vgroup, "offset", table_name, meta.action AS action, meta
        meta.column_name AS column_name, meta.column_type AS column_type
 FROM change_feed WHERE kind = 'meta'
 """
+
+TOPIC_SUBSCRIBE_SQL = """
+SELECT DISTINCT topic, vgroup, "offset", db, kind, table_name, written_at
+FROM change_feed WHERE topic = 'plant_all'
+"""
+
+TOPIC_SNAPSHOT_SQL = """
+WITH d AS (
+  SELECT DISTINCT vgroup, "offset", table_name, written_at, point.ts_ns AS ts_ns, point.current AS current,
+         point.voltage AS voltage, point.phase AS phase
+  FROM change_feed WHERE topic = 'plant_all' AND kind = 'data'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, ts_ns ORDER BY written_at DESC, vgroup DESC, "offset" DESC) AS rn
+  FROM d WHERE written_at < TIMESTAMPTZ '2026-03-09 00:00:00+00'
+)
+SELECT 'snapshot' AS part, table_name, ts_ns, vgroup, "offset", current, voltage, phase FROM ranked WHERE rn = 1
+UNION ALL
+SELECT 'change' AS part, table_name, ts_ns, vgroup, "offset", current, voltage, phase
+FROM d WHERE written_at >= TIMESTAMPTZ '2026-03-09 00:00:00+00'
+"""

@@ -35,7 +35,7 @@ def subscribe(spark: SparkSession, root: str, group: str, topics=(fd.DEFAULT_TOP
     ``start="latest"`` delivers only messages written after the subscription
     is first made; the start time is kept beside the group's checkpoint.
     """
-    base = job_dir(spark, "topics", group)
+    base = job_dir(spark, root, "topics", group)
     s = feed_stream(spark, root).where(F.col("topic").isin(*topics))
     if start == "latest":
         since = _subscription_time(spark, f"{base}/subscribed_at")
@@ -73,7 +73,7 @@ def replicate(spark: SparkSession, root: str, topic: str = fd.DEFAULT_TOPIC, exc
     rebuilt from all applied changes with :func:`apply_changes` and written
     whole; replaying the feed gives the same target.
     """
-    base = job_dir(spark, "replicate", topic)
+    base = job_dir(spark, root, "replicate", topic)
     s = feed_stream(spark, root).where(F.col("topic") == topic)
     if exclude_origin:
         s = s.where(F.col("origin") != "replica")

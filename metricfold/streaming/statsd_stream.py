@@ -79,7 +79,7 @@ def fields_of(aggs: DataFrame) -> DataFrame:
 
 def stream_flush(spark: SparkSession, root: str, interval: int = 5, name: str = "statsd_window") -> DataFrame:
     """Run the streaming flush over everything available and return the flushed table."""
-    base = job_dir(spark, "stream", name)
+    base = job_dir(spark, root, "stream", name)
     lines = (
         stream_table(spark, root, "statsd_lines")
         .withWatermark("received_at", WATERMARK)

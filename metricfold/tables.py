@@ -7,6 +7,9 @@ tables (one ``<name>.parquet`` per table) and writes its outputs under
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,9 +53,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of :func:`work_root` for one job's outputs."""
-    return "/".join([work_root(spark), "metricfold", *parts])
+def job_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """A sub-folder of :func:`work_root` for one job's outputs over the landed folder ``root``.
+
+    Written tables, quarantines, consumer positions and stream checkpoints
+    belong to the landed folder they were made from: the same job pointed
+    at another folder gets state of its own rather than resuming, skipping
+    or returning the first folder's. The folder is named by the landed
+    folder's last path part and a hash of its full path.
+    """
+    src = root.rstrip("/")
+    key = f"{posixpath.basename(src) or 'root'}-{hashlib.sha1(src.encode('utf-8')).hexdigest()[:12]}"
+    return "/".join([work_root(spark), "metricfold", key, *parts])
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

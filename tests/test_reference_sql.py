@@ -24,6 +24,8 @@ CASES = [
     ("topic_query", topic_jobs.topic_query, topic_jobs.TOPIC_QUERY_SQL),
     ("topic_seek", topic_jobs.topic_seek, topic_jobs.TOPIC_SEEK_SQL),
     ("topic_meta_events", topic_jobs.topic_meta_events, topic_jobs.TOPIC_META_EVENTS_SQL),
+    ("topic_subscribe", topic_jobs.topic_subscribe, topic_jobs.TOPIC_SUBSCRIBE_SQL),
+    ("topic_snapshot", topic_jobs.topic_snapshot, topic_jobs.TOPIC_SNAPSHOT_SQL),
 ]
 
 
@@ -51,6 +53,6 @@ def duck(root, sql):
 def test_matches_reference_sql(spark, small, name, fn, sql):
     cols, expected = duck(small, sql)
     got = fn(spark, small).select(*cols).collect()
-    e = sorted(tuple(norm(v) for v in r) for r in expected)
-    g = sorted(tuple(norm(v) for v in r) for r in got)
+    e = sorted((tuple(norm(v) for v in r) for r in expected), key=repr)
+    g = sorted((tuple(norm(v) for v in r) for r in got), key=repr)
     assert g == e
