@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language
+from metricfold.llm import language, near_duplicates
 from metricfold.tables import read_table
 
 
@@ -23,3 +23,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.learn_languages(docs.where(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.coverage")
+
+
+def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 % similarity of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=4, percent=85)
