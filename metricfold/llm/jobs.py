@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language, near_duplicates
+from metricfold.llm import language, near_duplicates, packing
 from metricfold.tables import read_table
 
 
@@ -28,3 +28,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by 85 % similarity of their four-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=4, percent=85)
+
+
+def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of all documents' token pieces in training sequences of 2048 tokens."""
+    return packing.pack(read_table(spark, sf_dir, "documents"), packing.read_ranks(), keep_ids=False)
