@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language, near_duplicates, packing
+from metricfold.llm import language, near_duplicates, packing, secrets
 from metricfold.tables import read_table
 
 
@@ -33,3 +33,10 @@ def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of all documents' token pieces in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, sf_dir, "documents"), packing.read_ranks(), keep_ids=False)
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and all spans."""
+    found = secrets.find_secrets(read_table(spark, sf_dir, "documents"))
+    counts = [secrets.count_of(F.col("alone"), p.kind).alias(f"n_{p.kind}") for p in secrets.ALONE]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(F.col("alone")), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
