@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language, near_duplicates, packing, secrets
+from metricfold.llm import language, mixing, near_duplicates, packing, secrets
 from metricfold.tables import read_table
 
 
@@ -40,3 +40,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = secrets.find_secrets(read_table(spark, sf_dir, "documents"))
     counts = [secrets.count_of(F.col("alone"), p.kind).alias(f"n_{p.kind}") for p in secrets.ALONE]
     return found.select("doc_id", *counts, F.sha2(secrets.listed(F.col("alone")), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs its sources 5, 2, 1 in turn."""
+    taken = mixing.mix(read_table(spark, sf_dir, "documents"))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
