@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language, mixing, near_duplicates, packing, secrets
+from metricfold.llm import language, mixing, near_duplicates, packing, secrets, vector_search
 from metricfold.tables import read_table
 
 
@@ -46,3 +46,8 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document a mix takes that weighs its sources 5, 2, 1 in turn."""
     taken = mixing.mix(read_table(spark, sf_dir, "documents"))
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    return vector_search.top_k(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
