@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language, mixing, near_duplicates, packing, secrets, toxicity, vector_search
+from metricfold.llm import language, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
 from metricfold.tables import read_table
 
 
@@ -60,3 +60,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs.where(~held_out()).join(labels, "doc_id").select("text", "toxic"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts and a verdict for every document; the line model learns from the quality labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
+    model = quality.learn_lines(docs.join(labels, "doc_id").select("text", "quality"))
+    return docs.select("doc_id", quality.quality(F.col("text"), model).alias("q")).select("doc_id", "q.*")
