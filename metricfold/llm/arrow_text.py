@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 4 << 20
 
@@ -52,6 +53,12 @@ def coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64), encoded.dictionary
 
 
+def hashed(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value, the same in every batch; each distinct value is hashed once."""
+    codes, vocabulary = coded(values)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64, len(vocabulary))[codes]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in one array, and each text's boundaries in it; nulls are empty."""
     whole = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.large_string()), pa.scalar("", pa.large_string()), pa.scalar("", pa.large_string()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
+from metricfold.llm import language, line_templates, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
 from metricfold.tables import read_table
 
 
@@ -68,3 +68,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
     model = quality.learn_lines(docs.join(labels, "doc_id").select("text", "quality"))
     return docs.select("doc_id", quality.quality(F.col("text"), model).alias("q")).select("doc_id", "q.*")
+
+
+def document_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    cleaned = line_templates.drop_recurring_lines(read_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", "dropped_lines", "text")

@@ -19,11 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricfold.llm.arrow_text import coded, scrambled, text_blocks, words
+from metricfold.llm.arrow_text import hashed, scrambled, text_blocks, words
 from metricfold.llm.graph import components
 from metricfold.llm.workspace import stored
 
@@ -39,8 +38,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A shorter text is one shingle; a text without words has none.
     """
     starts, flat = words(pc.ascii_lower(pc.fill_null(texts, "")))
-    codes, vocabulary = coded(flat)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64, len(vocabulary))[codes]
+    hashes = hashed(flat)
     mixed = np.zeros(len(hashes), np.uint64)
     for k in range(min(width, len(hashes))):
         mixed[: len(hashes) - k] = scrambled(mixed[: len(hashes) - k] + hashes[k:])
