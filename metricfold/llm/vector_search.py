@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 SHARD, BLOCK, MIN_TASKS = 1 << 21, 4096, 24
 #: Terms that are always traversed, as they give the first bound.
 LEADING = 8
+#: Terms that aren't essential are looked up row by row where fewer than one row in so many is competitive.
+SPARSE = 16
+#: Queries that traverse the lists together.
+TOGETHER = 64
 
 
 def quantized(vector: Column, scale: int = 64) -> Column:
@@ -29,56 +33,52 @@ def quantized(vector: Column, scale: int = 64) -> Column:
 
 
 class Shard:
-    """Inverted lists over the rows of an integer matrix; ids ascend, so earlier rows win ties.
+    """Inverted lists over the rows of a matrix of whole numbers; ids ascend, so earlier rows win ties.
 
-    Embeddings have few zeros, so a list is a whole column with the components of
-    the other sign set to 0.
+    Embeddings have few zeros, so the list of a term is a whole column in which
+    components of the other sign are 0. Traversing lists for many queries at once
+    is then a product of matrices, which is exact for the number type chosen.
     """
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.rows = ids[order], rows[order]
-        columns = np.ascontiguousarray(self.rows.T)
-        self.lists = np.maximum(columns, 0), np.minimum(columns, 0)
-        self.best = self.lists[0].max(axis=1), self.lists[1].min(axis=1)
-
-    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the ``k`` best vectors, best first, without those with id ``own``."""
-        signs = (query < 0).astype(int)
-        bounds = query.astype(np.int64) * np.where(signs, self.best[1], self.best[0])
-        terms = [(int(bounds[d]), d) for d in np.flatnonzero(bounds).tolist()]  # the most a term can add, and its dimension
-        terms.sort(key=lambda t: -t[0])
-        left = np.cumsum([0] + [t[0] for t in terms[::-1]])[::-1]  # left[i]: the most that terms i and later can add
-        other = self.ids != own
-        gained = np.zeros(len(self.ids), self.rows.dtype)
-
-        def traverse(some: list) -> None:
-            for _, d in some:
-                np.add(gained, self.lists[signs[d]][d] * query[d], out=gained)
-
-        # Any k full scores are a first bound; the rows that lead in the strongest terms give a good one.
-        traverse(terms[:LEADING])
-        count = min(4 * k, int(other.sum()))
-        first = np.argpartition(np.where(other, -gained, 1), count - 1)[:count] if count else np.zeros(0, np.int64)
-        scores = np.sort(self.rows[first] @ query)[::-1]
-        bound = scores[k - 1] if len(scores) >= k else 0
-        if bound <= 0:  # fewer than k vectors, or one without any positive term may enter
-            found = np.flatnonzero(other)
-        else:
-            essential = max(np.count_nonzero(left >= bound), min(LEADING, len(terms)))
-            traverse(terms[LEADING:essential])
-            found = np.flatnonzero((gained + left[essential] >= bound) & other)
-            reach = gained[found]
-            for i in range(essential, len(terms)):
-                if len(found) <= 4 * k:
-                    break
-                d = terms[i][1]
-                reach = reach + self.lists[signs[d]][d, found] * query[d]
-                keep = reach + left[i + 1] >= bound
-                found, reach = found[keep], reach[keep]
-        scores = (self.rows[found] @ query).astype(np.int64)
-        best = np.lexsort((found, -scores))[:k]
-        return found[best], scores[best]
+        self.lists = np.concatenate([np.maximum(self.rows, 0), np.minimum(self.rows, 0)], axis=1).T
+        self.best = np.concatenate([self.rows.max(axis=0).clip(0), self.rows.min(axis=0).clip(None, 0)])
+
+    def top(self, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query the rows and scores of the ``k`` best vectors, best first, without those with its own id."""
+        weights = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1)
+        most = weights * self.best  # what each term can add
+        order = np.argsort(-most, axis=1, kind="stable")
+        place = np.argsort(order, axis=1)
+        left = np.cumsum(np.take_along_axis(most, order, 1)[:, ::-1], axis=1)[:, ::-1]
+        left = np.concatenate([left, np.zeros((len(queries), 1), left.dtype)], axis=1)  # left[:, i]: what terms i and later can add
+
+        # Rows that lead in the strongest terms get whole scores; the k-th best of those is the first bound.
+        gained = np.where(place < LEADING, weights, 0) @ self.lists
+        gained[own[:, None] == self.ids] = -1
+        count = min(4 * k, len(self.ids))
+        first = np.argpartition(-gained, count - 1, axis=1)[:, :count]
+        scores = np.where(np.take_along_axis(gained, first, 1) < 0, -np.inf, np.einsum("qcd,qd->qc", self.rows[first], queries))
+        bound = np.sort(scores, axis=1)[:, -k] if count >= k else np.full(len(queries), -np.inf)
+
+        # Terms that together stay below the bound are not essential. They are traversed too where most rows are still competitive.
+        essential = np.maximum((left >= bound[:, None]).sum(axis=1), LEADING).clip(None, weights.shape[1])[:, None]
+        gained += np.where((place >= LEADING) & (place < essential), weights, 0) @ self.lists
+        rest = np.take_along_axis(left, essential, 1)
+        many = ((gained + rest >= bound[:, None]).sum(axis=1) > len(self.ids) // SPARSE) & (rest[:, 0] > 0)
+        gained[many] += np.where(place[many] >= essential[many], weights[many], 0) @ self.lists
+        rest[many] = 0
+
+        found = []
+        for query, mine, sums, limit in zip(queries, own, gained + rest, bound):
+            rows = np.flatnonzero(sums >= limit) if limit > 0 else np.arange(len(self.ids))  # at or below 0, a row without any gain may enter
+            rows = rows[self.ids[rows] != mine]
+            scores = self.rows[rows] @ query
+            best = np.lexsort((rows, -scores))[:k]
+            found.append((rows[best], scores[best].astype(np.int64)))
+        return found
 
 
 def _matrix(column: pa.ChunkedArray, width: int, number: type) -> np.ndarray:
@@ -104,8 +104,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_i
     rows = rows.where("id is not null and x is not null")
     largest = F.max(F.array_max(F.transform("x", lambda v: F.abs(v))))
     total, asked, width, most = rows.agg(F.count("*"), F.count(F.when(F.col("is query"), 1)), F.max(F.size("x")), largest).first()
-    # Sums that fit 32 bits are added up twice as fast.
-    number = np.int32 if width and width * most * most < 1 << 31 else np.int64
+    # Floating-point numbers hold whole sums exactly below 2^24 and 2^53.
+    number = next((n for n, limit in ((np.float32, 1 << 24), (np.float64, 1 << 53)) if (width or 0) * (most or 0) ** 2 < limit), np.int64)
     blocks = max(1, -(-asked // BLOCK), min(4, asked))
     shards = max(1, -(-total * (width or 1) // SHARD), min(-(-MIN_TASKS // blocks), total))
 
@@ -116,10 +116,12 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_i
         found = {"query_id": [], "vec_id": [], "score": []}
         if asked.num_rows and held.num_rows:
             shard = Shard(held.column("id").to_numpy(), _matrix(held.column("x"), width, number))
-            for own, query in zip(asked.column("id").to_numpy(), _matrix(asked.column("x"), width, number)):
-                at, scores = shard.top(query, own, k)
-                for name, part in (("query_id", np.full(len(at), own)), ("vec_id", shard.ids[at]), ("score", scores)):
-                    found[name].append(part)
+            ids, asked_rows = asked.column("id").to_numpy(), _matrix(asked.column("x"), width, number)
+            for start in range(0, len(ids), TOGETHER):
+                own = ids[start : start + TOGETHER]
+                for query_id, (at, scores) in zip(own, shard.top(asked_rows[start : start + TOGETHER], own, k)):
+                    for name, part in (("query_id", np.full(len(at), query_id)), ("vec_id", shard.ids[at]), ("score", scores)):
+                        found[name].append(part)
         return pa.table({name: np.concatenate(parts) if parts else np.zeros(0, np.int64) for name, parts in found.items()})
 
     best = wanted.groupBy("shard", "block").cogroup(candidates.groupBy("shard", "block")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
