@@ -27,7 +27,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by 85 % similarity of their four-word shingles."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=4, percent=85)
+    return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=4, percent=85).select("doc_id", "n_shingles", "component_id")
 
 
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -192,12 +192,13 @@ def _links(neighbourhoods: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, text_key, first`` for every row of ``docs``.
 
     Two documents link when their sets of ``width``-word shingles have a Jaccard
     similarity of at least ``percent`` hundredths; ``component_id`` is the
     smallest id reachable by links. A null or wordless text has no shingles and
-    only its own id. Repeated rows keep a row each.
+    only its own id. Repeated rows keep a row each. ``first`` marks the document
+    that stands for its group.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     keys = stored(_keys(docs, width, percent), "set-keys")
@@ -218,8 +219,26 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sets = stored(texts.mapInArrow(take, "set_key bigint, n_shingles bigint, shingles binary"), "sets")
 
     roots = components(stored(_links(neighbourhoods, sets, percent), "links"))
-    named = firsts.select("set_key", F.col("first.id").alias("id")).join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-    joined = named.where("root is not null")
-    smallest = joined.groupBy("root").agg(F.min("id").alias("smallest"))
-    groups = joined.join(smallest, "root").select("set_key", "smallest").union(named.where("root is null").select("set_key", "id"))
-    return keys.join(groups, "set_key", "left").select(F.col("id").alias(doc_id), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
+    named = firsts.select("set_key", "first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    smallest = named.groupBy("root").agg(F.min("first").alias("smallest"))
+    groups = named.join(smallest, "root").select("set_key", "smallest")
+    return keys.join(groups, "set_key", "left").select(
+        F.col("id").alias(doc_id), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest.id")).otherwise(F.col("id")).alias("component_id"),
+        "text_key", (F.col("smallest").isNull() | F.struct("id", "text_key").eqNullSafe(F.col("smallest"))).alias("first"),
+    )
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of :func:`near_duplicate_groups`, with its own columns.
+
+    The one with the smallest id stays, once if its row is repeated. Texts
+    without words are in no group and stay.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, width, percent).where("first").select(
+        F.struct(F.col(doc_id).alias("id"), "text_key").alias("kept row"), (F.col("n_shingles") > 0).alias("has words")
+    ).distinct()
+    row = F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(text).alias("text_key"))
+    kept = docs.join(groups, row.eqNullSafe(F.col("kept row")))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (doc_id, text)]
+    again = F.row_number().over(Window.partitionBy("kept row").orderBy(F.to_json(F.struct(F.lit(0).alias("none"), *others))))
+    return kept.withColumn("repeat of row", again).where(~F.col("has words") | (F.col("repeat of row") == 1)).select(*(F.col(f"`{c}`") for c in docs.columns))
