@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricfold.llm.workspace import stored
+from metricfold.llm.workspace import discard, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,12 @@ def components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
     labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("root")), "labels")
     while True:
-        offered = edges.join(labels, edges["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
-        closer = labels.join(offered, "node").select("node", F.col("root").alias("was"), F.least("root", "near").alias("root"))
+        offered = edges.join(labels.select("node", "root"), edges["b"] == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
+        closer = labels.select("node", "root").join(offered, "node").select("node", F.col("root").alias("was"), F.least("root", "near").alias("root"))
         onward = labels.select(F.col("node").alias("root"), F.col("root").alias("next"))
         moved = closer.join(onward, "root").select("node", F.least("root", "next").alias("root"), (F.least("root", "next") < F.col("was")).alias("moved"))
         moved = stored(moved, "labels")
-        labels = moved.select("node", "root")
+        discard(labels)
+        labels = moved
         if moved.where("moved").isEmpty():
-            return labels
+            return labels.select("node", "root")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricfold.llm.arrow_text import hashed, scrambled, text_blocks, words
-from metricfold.llm.workspace import stored
+from metricfold.llm.workspace import discard, sent_if_small, stored
 
 #: Leading tokens in the tree.
 DEPTH = 3
@@ -70,6 +70,7 @@ def line_templates(lines: DataFrame, docs: DataFrame, least_families: int, const
     """``line, template`` for lines of leaves in which ``least_families`` or more different lines met."""
     busy = lines.select("leaf", "line").distinct().groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= least_families).select("leaf")
     wanted = lines.join(busy, "leaf").groupBy("line", "leaf").agg(F.min(F.struct("id", "text_key", "place")).alias("at")).select("line", "leaf", "at.*")
+    wanted = sent_if_small(stored(wanted, "wanted-lines"))
     split = docs.select("id", "text_key", "text").join(wanted, docs["id"].eqNullSafe(wanted["id"]) & (docs["text_key"] == wanted["text_key"])).select(
         "line", "leaf", F.get(F.split("text", "\n"), F.col("place")).alias("text")
     )
@@ -81,7 +82,10 @@ def line_templates(lines: DataFrame, docs: DataFrame, least_families: int, const
         F.count("*").alias("tokens"), F.count("n").alias("fixed"),
         F.sum(F.when(F.col("n").isNotNull(), F.shiftright(F.xxhash64("position", "token"), 20)).otherwise(0)).alias("shape"),
     )
-    return fixed.where((F.col("fixed") >= constant * F.col("tokens")) & (F.col("fixed") < F.col("tokens"))).select("line", F.xxhash64("leaf", "shape").alias("template"))
+    found = fixed.where((F.col("fixed") >= constant * F.col("tokens")) & (F.col("fixed") < F.col("tokens"))).select("line", F.xxhash64("leaf", "shape").alias("template"))
+    found = stored(found, "templates")
+    discard(listed)
+    return found
 
 
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_families: int = 8, constant: float = 0.6) -> DataFrame:
@@ -96,14 +100,16 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     lines = stored(docs.mapInArrow(_described, f"id {kind}, text_key bigint, place int, leaf bigint, line bigint, family bigint"), "lines")
-    templates = stored(line_templates(lines, docs, least_families, constant), "templates")
+    templates = line_templates(lines, docs, least_families, constant)
     families = lines.select("line", "family").distinct()
     named = families.join(templates, "line", "left").select("line", F.coalesce("template", "line").alias("template"), "family")
     common = named.select("template", "family").distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_families).select("template")
     found = named.select("line", "template").distinct().join(common, "template", "left_semi").select("line")
     marked = lines.select("id", "text_key", "place", "line").distinct().join(found.withColumn("common", F.lit(True)), "line", "left")
     per_doc = marked.groupBy("id", "text_key").agg(F.count("*").alias("lines"), F.sort_array(F.collect_list(F.when(F.col("common"), F.col("place")))).alias("dropped"))
-    return per_doc.where((F.size("dropped") > 0) & (F.size("dropped") < F.col("lines")))
+    found = stored(per_doc.where((F.size("dropped") > 0) & (F.size("dropped") < F.col("lines"))), "recurring")
+    discard(lines)
+    return found
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **how) -> DataFrame:
@@ -111,8 +117,9 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Every row stays. A null text stays null, and rows that repeat are treated alike.
     """
-    found = stored(recurring_lines(docs, doc_id, text, **how), "recurring").select("id", "text_key", F.col("dropped").alias("dropped places"))
-    joined = docs.join(found, F.col(doc_id).eqNullSafe(found["id"]) & (F.xxhash64(text) == found["text_key"]), "left")
+    found = recurring_lines(docs, doc_id, text, **how).select(F.struct("id", "text_key").alias("dropped row"), F.col("dropped").alias("dropped places"))
+    row = F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(text).alias("text_key"))
+    joined = docs.join(sent_if_small(found), row.eqNullSafe(F.col("dropped row")), "left")
     kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("dropped places", at)), "\n")
     columns = [F.when(F.col("dropped places").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else docs[f"`{c}`"] for c in docs.columns if c != "dropped_lines"]
     return joined.select(*columns, F.coalesce(F.size("dropped places"), F.lit(0)).alias("dropped_lines"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricfold.llm.workspace import stored
+from metricfold.llm.workspace import sent_if_small, stored
 
 #: Documents of one source are rounded in groups of about this many.
 ROUNDED_TOGETHER = 4000
@@ -138,6 +138,7 @@ def mix(
 def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **how) -> DataFrame:
     """The documents as often as the mix takes them, with their own columns."""
     taken = mix(docs, doc_id, text, source, **how).where("copies > 0").select(F.struct("id", "text_key", "source").alias("mixed row"), F.col("copies").alias("mixed copies")).distinct()
+    taken = sent_if_small(stored(taken, "taken"))
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(source).alias("source"))
     joined = docs.join(taken, key.eqNullSafe(F.col("mixed row"))).withColumn("mixed row", F.explode(F.sequence(F.lit(1), F.col("mixed copies"))))
     return joined.select(*(F.col(f"`{c}`") for c in docs.columns))

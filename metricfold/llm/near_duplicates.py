@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from metricfold.llm.arrow_text import hashed, scrambled, text_blocks, words
 from metricfold.llm.graph import components
-from metricfold.llm.workspace import stored
+from metricfold.llm.workspace import discard, sent_if_small, stored
 
 #: A block of sets that are compared with each other holds about so many sets and shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 400_000
@@ -201,8 +201,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     that stands for its group.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    keys = stored(_keys(docs, width, percent), "set-keys")
-    neighbourhoods = stored(_neighbourhoods(keys), "neighbourhoods")
+    signed = stored(_keys(docs, width, percent), "signatures")
+    keys = stored(signed.drop("signatures"), "set-keys")
+    neighbourhoods = stored(_neighbourhoods(signed), "neighbourhoods")
+    discard(signed)
 
     def take(batches):
         for batch in batches:
@@ -215,10 +217,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     firsts = keys.where("set_key is not null").groupBy("set_key").agg(F.min(F.struct("id", "text_key")).alias("first"))
     wanted = firsts.join(neighbourhoods.select("set_key").distinct(), "set_key", "left_semi").select("set_key", "first.*")
+    wanted = sent_if_small(stored(wanted, "wanted"))
     texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["id"]) & (docs["text_key"] == wanted["text_key"])).select("set_key", "text")
     sets = stored(texts.mapInArrow(take, "set_key bigint, n_shingles bigint, shingles binary"), "sets")
 
     roots = components(stored(_links(neighbourhoods, sets, percent), "links"))
+    discard(sets)
     named = firsts.select("set_key", "first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     smallest = named.groupBy("root").agg(F.min("first").alias("smallest"))
     groups = named.join(smallest, "root").select("set_key", "smallest")
@@ -234,11 +238,15 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     The one with the smallest id stays, once if its row is repeated. Texts
     without words are in no group and stay.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, width, percent).where("first").select(
-        F.struct(F.col(doc_id).alias("id"), "text_key").alias("kept row"), (F.col("n_shingles") > 0).alias("has words")
-    ).distinct()
     row = F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(text).alias("text_key"))
-    kept = docs.join(groups, row.eqNullSafe(F.col("kept row")))
+    groups = near_duplicate_groups(docs, doc_id, text, width, percent).where("n_shingles > 0")
+    rows = groups.groupBy(F.struct(F.col(doc_id).alias("id"), "text_key").alias("known row")).agg(F.first("first").alias("stays"), F.count("*").alias("times"))
+    rows = stored(rows.where(~F.col("stays") | (F.col("times") > 1)), "repeats")
+    rest = docs.join(sent_if_small(rows.select("known row")), row.eqNullSafe(F.col("known row")), "left_anti")
+    repeated = rows.where("stays").select("known row")
+    if repeated.isEmpty():
+        return rest
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (doc_id, text)]
-    again = F.row_number().over(Window.partitionBy("kept row").orderBy(F.to_json(F.struct(F.lit(0).alias("none"), *others))))
-    return kept.withColumn("repeat of row", again).where(~F.col("has words") | (F.col("repeat of row") == 1)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    order = Window.partitionBy("known row").orderBy(F.to_json(F.struct(F.lit(0).alias("none"), *others)))
+    once = docs.join(sent_if_small(repeated), row.eqNullSafe(F.col("known row"))).withColumn("repeat of row", F.row_number().over(order)).where("`repeat of row` = 1")
+    return rest.union(once.select(*(F.col(f"`{c}`") for c in docs.columns)))

@@ -159,14 +159,13 @@ def _stems(labelled: DataFrame, most: int) -> list[str]:
     beginnings = counts.where(F.length("word") >= 3).select(F.explode(F.transform(lengths, lambda n: F.substring(F.concat("word", F.lit(END)), F.lit(1), n))).alias("stem"), "toxic", "other")
     sums_ = beginnings.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share = toxic / (toxic + other)
-    # More than three times the expected share, and at least six uses.
-    found = sums_.where((F.col("toxic") >= 6) & (F.col("toxic") > 3 * share * (F.col("toxic") + F.col("other")))).orderBy(F.desc("toxic"), "stem").limit(50_000).collect()
+    found = sums_.where((F.col("toxic") >= 6) & (F.col("toxic") > (0.5 + share / 2) * (F.col("toxic") + F.col("other")))).orderBy(F.desc("toxic"), "stem").limit(50_000).collect()
     toxic_uses = {row["stem"]: row["toxic"] for row in found}
     chosen: dict[str, float] = {}
     for row in sorted(found, key=lambda r: (len(r["stem"]), r["stem"])):
         stem, rate = row["stem"], row["toxic"] / (row["toxic"] + row["other"])
         gain = (row["toxic"] + row["other"]) * (rate * math.log(rate / share) + ((1 - rate) * math.log((1 - rate) / (1 - share)) if rate < 1 else 0))
-        if gain > LEAST_GAIN and rate > 0.5 + share / 2 and not any(stem.startswith(known) or known.startswith(stem) for known in chosen):
+        if gain > LEAST_GAIN and not any(stem.startswith(known) or known.startswith(stem) for known in chosen):
             # The longest stem that keeps nearly all of these uses says most about the word.
             for longer in sorted((s for s in toxic_uses if s.startswith(stem)), key=len):
                 if longer.startswith(stem) and toxic_uses[longer] >= 0.9 * row["toxic"]:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from metricfold.tables import work_root
 
+#: Most rows of a table that is sent to every executor; at some 50 bytes a row this takes 25 MB.
+BROADCAST_ROWS = 500_000
+_WRITTEN: set[str] = set()
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under ``spark.checkpoint.dir`` and return the table read back.
@@ -18,7 +22,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{work_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN.add(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(df: DataFrame) -> None:
+    """Delete a table that :func:`stored` wrote in this run, once nothing reads it any more."""
+    path = getattr(df, "stored_at", None)
+    if path in _WRITTEN:
+        _WRITTEN.remove(path)
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it is counted to have few rows, else as it is for a join by shuffle.
+
+    It is meant for stored tables of narrow rows that are joined to documents,
+    whose texts then stay where they are.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
 
 
 def sampled(df: DataFrame, group: Column, key: Column, rows: int) -> DataFrame:
