@@ -69,7 +69,7 @@ def _described(batches):
 def line_templates(lines: DataFrame, docs: DataFrame, least_families: int, constant: float) -> DataFrame:
     """``line, template`` for lines of leaves in which ``least_families`` or more different lines met."""
     busy = lines.select("leaf", "line").distinct().groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= least_families).select("leaf")
-    wanted = lines.join(busy, "leaf").groupBy("line", "leaf").agg(F.min(F.struct("id", "text_key", "place")).alias("at")).select("line", "leaf", "at.*")
+    wanted = lines.join(sent_if_small(stored(busy, "leaves")), "leaf").groupBy("line", "leaf").agg(F.min(F.struct("id", "text_key", "place")).alias("at")).select("line", "leaf", "at.*")
     wanted = sent_if_small(stored(wanted, "wanted-lines"))
     split = docs.select("id", "text_key", "text").join(wanted, docs["id"].eqNullSafe(wanted["id"]) & (docs["text_key"] == wanted["text_key"])).select(
         "line", "leaf", F.get(F.split("text", "\n"), F.col("place")).alias("text")
