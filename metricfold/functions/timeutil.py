@@ -71,7 +71,8 @@ def ntz_to_micros(ntz) -> Column:
 def datetime_text_to_ns(text, tz: str = "UTC") -> Column:
     """Epoch nanoseconds of ``YYYY-MM-DD HH:MM:SS[.f]`` read as wall-clock time in ``tz``.
 
-    NULL when the text does not fit the pattern or names an impossible date.
+    NULL when the text does not fit the pattern, names an impossible date or lies
+    outside the years that 64-bit nanoseconds reach (1677 to 2262).
     Every fraction digit is kept, down to nanoseconds.
     """
     t = _col(text)
@@ -86,7 +87,7 @@ def datetime_text_to_ns(text, tz: str = "UTC") -> Column:
         F.lit(tz),
     )
     frac_ns = F.rpad(part(7), 9, "0").cast("bigint")
-    return F.when(fits, F.unix_micros(whole) * F.lit(1000) + F.coalesce(frac_ns, F.lit(0)))
+    return F.when(fits, F.try_add(F.try_multiply(F.unix_micros(whole), F.lit(1000)), F.coalesce(frac_ns, F.lit(0))))
 
 
 def ns_to_local_parts(ns, tz: str) -> tuple[Column, Column]:

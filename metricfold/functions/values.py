@@ -12,6 +12,10 @@ NUMBER = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf(?:inity)?|nan))
 INTEGER = r"^[+-]?\d+$"
 
 
+# Length that takes the rest of a string or of bytes, however long.
+REST = 2**31 - 1
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -50,6 +54,11 @@ def hex_lower(c) -> Column:
     return F.lower(F.hex(_col(c)))
 
 
+def items_from(array: Column, start: int) -> Column:
+    """All items of an array from position ``start`` (1-based) on."""
+    return F.slice(array, start, F.greatest(F.size(array), F.lit(0)))
+
+
 def kv(k: Column, v: Column) -> Column:
     """A (k, v) entry struct; safe to build inside higher-order lambdas."""
     return F.named_struct(F.lit("k"), k, F.lit("v"), v)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.plans.schemaless_jobs import _existing
 from metricfold.sources import csv_upload
-from metricfold.tables import job_dir, read_table
+from metricfold.tables import existing_table, job_dir, read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -25,10 +24,12 @@ def csv_load(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, root, "csv")
     rows_path, rej_path = f"{base}/rows", f"{base}/rejects"
     src = _lines(spark, root)
+    rows_schema = "upload_id bigint, line_no int, ts timestamp, n1 int, n2 double, n3 binary, target string"
     todo = src
-    for t in (_existing(spark, rows_path), _existing(spark, rej_path)):
-        if t is not None:
-            todo = todo.join(t.select("upload_id").distinct(), "upload_id", "left_anti")
+    for path, schema in ((rows_path, rows_schema), (rej_path, "upload_id bigint")):
+        held = existing_table(spark, path, schema)
+        if held is not None:
+            todo = todo.join(held.select("upload_id").distinct(), "upload_id", "left_anti")
     judged = csv_upload.judged_uploads(todo).persist()
     try:
         rej = judged.where(F.col("reason").isNotNull()).groupBy("upload_id").agg(
@@ -39,7 +40,7 @@ def csv_load(spark: SparkSession, root: str) -> DataFrame:
         ok.write.mode("append").partitionBy("target").parquet(rows_path)
     finally:
         judged.unpersist()
-    out = spark.read.parquet(rows_path).join(src.select("upload_id").distinct(), "upload_id", "left_semi")
+    out = spark.read.schema(rows_schema).parquet(rows_path).join(src.select("upload_id").distinct(), "upload_id", "left_semi")
     return out.select("upload_id", "line_no", "target", "ts", "n1", "n2", "n3")
 
 

@@ -103,12 +103,13 @@ def query_audit(spark: SparkSession, root: str, start: str | None = None, end: s
 
 def prepared_audit(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """One record per prepare, bind or exec row of the period, written as CSV files too."""
-    log = _period(_log(spark, root), "started_at", start, end).where(F.col("phase").isin(*rq.PREPARED_PHASES))
+    log = _log(spark, root).where(F.col("phase").isin(*rq.PREPARED_PHASES))
     per_q = Window.partitionBy("qid")
     stmt = F.first(F.when(F.col("phase") == "prepare", F.col("stmt")), ignorenulls=True).over(per_q)
     dur = F.coalesce(F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")), F.lit(-1))
-    out = log.select(
-        "log_id", "qid", F.col("phase").alias("action"), stmt.alias("stmt"), "result_code",
+    # The statement comes from the prepare row, which may lie before the period.
+    out = _period(log.withColumn("_stmt", stmt), "started_at", start, end).select(
+        "log_id", "qid", F.col("phase").alias("action"), F.col("_stmt").alias("stmt"), "result_code",
         dur.cast("bigint").alias("duration_us"), F.col("bind_data").alias("data"),
     )
     path = job_dir(spark, root, "audit", "prepared")

@@ -15,7 +15,7 @@ from metricfold.functions.timeutil import MICROS_PER_DAY, floor_div
 from metricfold.operators.series import register_new, tags_key
 from metricfold.sinks.tables import append_partitions, replace_table
 from metricfold.sources import line_protocol, opentsdb, schemaless
-from metricfold.tables import job_dir, read_table
+from metricfold.tables import existing_table, job_dir, read_table
 
 
 def payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -64,53 +64,56 @@ def series_candidates(points: DataFrame) -> DataFrame:
     )
 
 
+def _registered(candidates: DataFrame, path: str) -> DataFrame:
+    """Append series not yet registered and return the registry of all.
+
+    What a series was first written with never changes; the latest time it was
+    received is the later one of the registry and this input.
+    """
+    spark = candidates.sparkSession
+    register_new(candidates, existing_table(spark, path, candidates.schema), ["db", "series_id"]).write.mode("append").parquet(path)
+    registry = spark.read.schema(candidates.schema).parquet(path)
+    seen = candidates.select("db", "series_id", F.col("last_received_at").alias("_seen"))
+    latest = F.greatest("last_received_at", "_seen").alias("last_received_at")
+    return registry.join(seen, ["db", "series_id"], "left").select(*[latest if c == "last_received_at" else F.col(c) for c in candidates.columns])
+
+
 def series_register(spark: SparkSession, root: str) -> DataFrame:
     """Registry of series with the tags and TTL they were first written with.
 
     Only series not yet in the registry are appended; a rerun appends nothing.
     """
     points = schemaless.mixed_points(payloads(spark, root), ("received_at", "ttl_days"))
-    path = job_dir(spark, root, "schemaless", "series")
-    registry = _existing(spark, path)
-    new = register_new(series_candidates(points), registry, ["db", "series_id"])
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return _registered(series_candidates(points), job_dir(spark, root, "schemaless", "series"))
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:  # no table yet
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e) or "does not exist" in str(e):
-            return None
-        raise
+def _not_in(todo: DataFrame, table: DataFrame | None, key: str) -> DataFrame:
+    return todo if table is None else todo.join(table.select(key).distinct(), key, "left_anti")
 
 
 def mixed_protocol_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The schemaless write job.
 
-    Steps: skip payloads already ingested (their ids are in the points or
-    quarantine tables), quarantine rejected lines and payloads, append points
-    partitioned by db, measurement and UTC day, register new series, and
-    write a one-row report of total and affected points. Payloads are parsed
-    once for points and once for rejects; the registry and the report are
-    read from the written points (a column-pruned scan), so nothing large is
-    cached. Returns the points of this run's input, read back.
+    Steps: quarantine rejected lines and payloads, append points partitioned by
+    db, measurement and UTC day, register new series, and write a one-row
+    report of total and affected points. Each table skips the payloads that it
+    already holds itself, so a run that stopped between two tables is completed
+    by the next one, and a rerun appends nothing. The registry and the report
+    are read from the written points (a column-pruned scan), so nothing large
+    is cached. Returns the points of this run's input, read back.
     """
     base = job_dir(spark, root, "schemaless")
     pts_path, rej_path, reg_path = f"{base}/points", f"{base}/ingest_rejects", f"{base}/series"
     src = payloads(spark, root)
-    todo = src
-    for t in (_existing(spark, pts_path), _existing(spark, rej_path)):
-        if t is not None:
-            todo = todo.join(t.select("payload_id").distinct(), "payload_id", "left_anti")
-    schemaless.ingest_rejects(todo).write.mode("append").parquet(rej_path)
-    points = schemaless.mixed_points(todo, ("received_at", "ttl_days"))
+    rejects = schemaless.ingest_rejects(src)
+    _not_in(rejects, existing_table(spark, rej_path, rejects.schema), "payload_id").write.mode("append").parquet(rej_path)
     day = F.date_from_unix_date(floor_div(floor_div(F.col("ts_ns"), 1000), MICROS_PER_DAY).cast("int"))
-    append_partitions(points.select("*", day.alias("day")), pts_path, ["db", "measurement", "day"])
-    mine = spark.read.parquet(pts_path).join(src.select("payload_id"), "payload_id", "left_semi")
-    registry = _existing(spark, reg_path)
-    register_new(series_candidates(mine), registry, ["db", "series_id"]).write.mode("append").parquet(reg_path)
+    schema = schemaless.mixed_points(src, ("received_at", "ttl_days")).withColumn("day", day).schema
+    todo = _not_in(src, existing_table(spark, pts_path, schema), "payload_id")
+    points = schemaless.mixed_points(todo, ("received_at", "ttl_days")).withColumn("day", day)
+    append_partitions(points, pts_path, ["db", "measurement", "day"])
+    mine = spark.read.schema(schema).parquet(pts_path).join(src.select("payload_id"), "payload_id", "left_semi")
+    _registered(series_candidates(mine), reg_path)
     report = mine.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("payload_id", "pos").alias("affected_rows"),

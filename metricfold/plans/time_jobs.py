@@ -12,7 +12,7 @@ from metricfold.tables import read_table
 
 
 def _time_value(raw, tz: str):
-    return F.when(raw.rlike(r"^\d+$"), raw.try_cast("bigint") * F.lit(1_000_000)).otherwise(datetime_text_to_ns(raw, tz))
+    return F.when(raw.rlike(r"^\d+$"), F.try_multiply(raw.try_cast("bigint"), F.lit(1_000_000))).otherwise(datetime_text_to_ns(raw, tz))
 
 
 def time_normalize(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:

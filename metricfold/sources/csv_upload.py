@@ -15,14 +15,14 @@ from metricfold.functions.timeutil import datetime_text_to_ns, ns_to_timestamp
 
 _FIELD = r'"(?:[^"]|"")*+"|[^,"]*+'
 LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-TOKEN = rf"(?:^|,)({_FIELD})"
+TOKEN = rf",({_FIELD})"
 N3_MAX_BYTES = 30
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def fields(text: Column) -> Column:
     """Array of field values: NULL for an unquoted empty field, quotes removed and ``""`` undone."""
-    toks = F.regexp_extract_all(text, F.lit(TOKEN), 1)
+    toks = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(TOKEN), 1)
     return F.transform(
         toks,
         lambda t: F.when(t == "", F.lit(None).cast("string"))
@@ -33,7 +33,7 @@ def fields(text: Column) -> Column:
 
 def parse_time(t: Column) -> Column:
     """Nanoseconds of ``YYYY-MM-DD HH:MM:SS[.fff]`` text (UTC) or of ms epoch digits."""
-    return F.when(t.rlike(r"^\d+$"), t.try_cast("bigint") * F.lit(1_000_000)).otherwise(datetime_text_to_ns(t, "UTC"))
+    return F.when(t.rlike(r"^\d+$"), F.try_multiply(t.try_cast("bigint"), F.lit(1_000_000))).otherwise(datetime_text_to_ns(t, "UTC"))
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:

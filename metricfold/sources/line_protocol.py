@@ -113,6 +113,7 @@ def parse_line_rows(lines: DataFrame) -> DataFrame:
         F.when(time_txt != "", time_txt).alias("_time"),
     )
     tags = F.transform(F.col("_tags"), lambda e: kv(unescape(e["k"]), unescape(e["v"])))
+    readable = F.forall("_fields", lambda e: _typed_value(e["v"])["kind"].isNotNull())
     fields = F.transform(
         last_wins_entries(F.transform(F.col("_fields"), lambda e: kv(unescape(e["k"]), e["v"]))),
         lambda e: F.named_struct(F.lit("field"), e["k"], F.lit("val"), _typed_value(e["v"])),
@@ -122,7 +123,7 @@ def parse_line_rows(lines: DataFrame) -> DataFrame:
     df = df.select(
         *lines.columns, "_fits", "measurement",
         F.map_from_entries(last_wins_entries(tags)).alias("tags"),
-        fields.alias("fields"),
+        fields.alias("fields"), readable.alias("_readable"),
         F.when(F.col("_time").isNull(), timestamp_to_ns("received_at")).otherwise(time_ns).alias("ts_ns"),
         F.col("_time").isNotNull().alias("_has_time"),
     )
@@ -131,10 +132,10 @@ def parse_line_rows(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(blank | comment, F.lit("skip"))
         .when(~F.col("_fits"), F.lit("bad_line"))
-        .when(F.exists("fields", lambda f: f["val"]["kind"].isNull()), F.lit("bad_value"))
+        .when(~F.col("_readable"), F.lit("bad_value"))
         .when(F.col("ts_ns").isNull(), F.lit("bad_time"))
     )
-    return df.select("*", reason.alias("reason")).drop("_fits", "_has_time")
+    return df.select("*", reason.alias("reason")).drop("_fits", "_has_time", "_readable")
 
 
 def line_protocol_points(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from metricfold.functions.values import NUMBER, kv, last_wins_entries, parse_number
+from metricfold.functions.values import NUMBER, REST, items_from, kv, last_wins_entries, parse_number
 from metricfold.sources.line_protocol import body_lines
 
 PUT_ITEM = StructType([
@@ -25,10 +25,10 @@ TSDB_COLUMNS = ["payload_id", "pos", "db", "measurement", "tags", "ts_ns", "valu
 
 
 def epoch_digits_to_ns(t: Column) -> Column:
-    """10 digits are seconds and 13 are milliseconds; anything else is NULL."""
+    """10 digits are seconds and 13 are milliseconds; anything else, or a time beyond 64-bit nanoseconds, is NULL."""
     return (
-        F.when(t.rlike(r"^\d{10}$"), t.cast("bigint") * F.lit(1_000_000_000))
-        .when(t.rlike(r"^\d{13}$"), t.cast("bigint") * F.lit(1_000_000))
+        F.when(t.rlike(r"^\d{10}$"), F.try_multiply(t.try_cast("bigint"), F.lit(1_000_000_000)))
+        .when(t.rlike(r"^\d{13}$"), F.try_multiply(t.try_cast("bigint"), F.lit(1_000_000)))
     )
 
 
@@ -47,9 +47,9 @@ def _telnet_rows(payloads: DataFrame) -> DataFrame:
     w = F.col("_w")
     ts = epoch_digits_to_ns(F.try_element_at(w, F.lit(3)))
     value_txt = F.try_element_at(w, F.lit(4))
-    tags_ok = F.forall(F.slice(w, 5, 1 << 20), lambda t: t.rlike(r"^[^=]+=.+$"))
+    tags_ok = F.forall(items_from(w, 5), lambda t: t.rlike(r"^[^=]+=.+$"))
     tag_entries = F.transform(
-        F.slice(w, 5, 1 << 20), lambda t: kv(F.substring_index(t, "=", 1), F.substring(t, F.instr(t, "=") + 1, 1 << 20))
+        items_from(w, 5), lambda t: kv(F.substring_index(t, "=", 1), F.substring(t, F.instr(t, "=") + 1, REST))
     )
     reason = (
         F.when(F.col("_skip"), F.lit("skip"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricfold.functions.values import NUMBER, entries_to_map, kv, parse_number, trunc_to_long
+from metricfold.functions.values import NUMBER, REST, entries_to_map, items_from, kv, parse_number, trunc_to_long
 
 # StatsD type codes and the metric_type tag each one gets.
 METRIC_TYPES = {
@@ -63,7 +63,7 @@ def _group_struct(pp: Column) -> Column:
         .when(signed & mtype.isin(*UNSIGNED_TYPES), F.lit("bad_sign"))
         .when(mtype.isin(*NUMERIC_TYPES) & ~vtext.rlike(NUMBER), F.lit("bad_value"))
     )
-    rate_text = F.substring(third, 2, 1 << 20)
+    rate_text = F.substring(third, 2, REST)
     rate = F.coalesce(
         F.when(third.startswith("@") & (F.length(third) > 1), parse_number(rate_text)),
         F.lit(1.0),
@@ -79,17 +79,17 @@ def _group_struct(pp: Column) -> Column:
 
 def _bucket_tags(bucket: Column) -> Column:
     """``k=v`` pairs after the bucket's first comma as (k, v) entries, in order."""
-    parts = F.slice(F.split(bucket, ",", -1), 2, 1 << 20)
+    parts = items_from(F.split(bucket, ",", -1), 2)
     return F.transform(
         F.filter(parts, lambda p: p.contains("=") & ~p.startswith("=")),
-        lambda p: kv(F.substring_index(p, "=", 1), F.substring(p, F.instr(p, "=") + 1, 1 << 20)),
+        lambda p: kv(F.substring_index(p, "=", 1), F.substring(p, F.instr(p, "=") + 1, REST)),
     )
 
 
 def _datadog_tags(line: Column) -> Column:
     """``#k:v,k2`` tag parts of a line as (k, v) entries."""
     parts = F.filter(F.split(line, r"\|", -1), lambda p: p.startswith("#"))
-    words = F.flatten(F.transform(parts, lambda p: F.split(F.substring(p, 2, 1 << 20), ",", -1)))
+    words = F.flatten(F.transform(parts, lambda p: F.split(F.substring(p, 2, REST), ",", -1)))
     return _dogstatsd_tag_entries(words)
 
 
@@ -112,7 +112,7 @@ def parse_lines(lines: DataFrame, datadog_tags: bool = False) -> DataFrame:
     df = df.select(
         *lines.columns,
         F.try_element_at(F.col("_parts"), F.lit(1)).alias("bucket"),
-        F.transform(F.slice(F.col("_parts"), 2, 1 << 20), lambda g: F.split(g, r"\|", -1)).alias("_pp"),
+        F.transform(items_from(F.col("_parts"), 2), lambda g: F.split(g, r"\|", -1)).alias("_pp"),
         (F.size(F.col("_parts")) < 2).alias("_no_colon"),
     )
     df = df.select(
@@ -201,8 +201,8 @@ def _dogstatsd_tag_entries(words: Column) -> Column:
         lambda t: kv(
             F.substring_index(t, ":", 1),
             F.when(F.instr(t, ":") == 0, F.lit("true"))
-            .when(F.substring(t, F.instr(t, ":") + 1, 1 << 20) == "", F.lit("true"))
-            .otherwise(F.substring(t, F.instr(t, ":") + 1, 1 << 20)),
+            .when(F.substring(t, F.instr(t, ":") + 1, REST) == "", F.lit("true"))
+            .otherwise(F.substring(t, F.instr(t, ":") + 1, REST)),
         ),
     )
 
@@ -233,8 +233,8 @@ def dogstatsd_events(lines: DataFrame) -> DataFrame:
     fits = line.rlike(head) & (tlen > 0) & (xlen > 0) & (tlen + xlen + 1 <= body_len)
     title_b = F.substring(b, start, tlen)
     text_b = F.substring(b, start + tlen + 1, xlen)
-    rest = F.decode(F.substring(b, start + tlen + 1 + xlen, 1 << 30), "UTF-8")
-    meta = F.when(F.length(rest) >= 2, F.split(F.substring(rest, 2, 1 << 30), r"\|", -1)).otherwise(
+    rest = F.decode(F.substring(b, start + tlen + 1 + xlen, REST), "UTF-8")
+    meta = F.when(F.length(rest) >= 2, F.split(F.substring(rest, 2, REST), r"\|", -1)).otherwise(
         F.array().cast("array<string>")
     )
     events = lines.where(is_event(line)).select(
@@ -249,7 +249,7 @@ def dogstatsd_events(lines: DataFrame) -> DataFrame:
     )
 
     def last_value(prefix: str, allowed: list[str] | None = None) -> Column:
-        hits = F.transform(F.filter(m, lambda p: p.startswith(prefix)), lambda p: F.substring(p, 3, 1 << 20))
+        hits = F.transform(F.filter(m, lambda p: p.startswith(prefix)), lambda p: F.substring(p, 3, REST))
         if allowed is not None:
             hits = F.filter(hits, lambda v: v.isin(*allowed))
         elif prefix == "d:":
@@ -257,7 +257,7 @@ def dogstatsd_events(lines: DataFrame) -> DataFrame:
         return F.try_element_at(hits, F.lit(-1))
 
     tag_words = F.flatten(
-        F.transform(F.filter(m, lambda p: p.startswith("#")), lambda p: F.split(F.substring(p, 2, 1 << 20), ",", -1))
+        F.transform(F.filter(m, lambda p: p.startswith("#")), lambda p: F.split(F.substring(p, 2, REST), ",", -1))
     )
     entries = _dogstatsd_tag_entries(tag_words)
     host_tag = F.try_element_at(F.filter(entries, lambda e: e["k"] == "host"), F.lit(-1))["v"]

@@ -14,26 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricfold.operators import feed as fd
-from metricfold.tables import job_dir, stream_table
-
-# Redelivered copies are equal rows, written_at included; state for a
-# message is kept this long past the newest written_at seen.
-DEDUP_DELAY = "1 hour"
+from metricfold.tables import existing_table, job_dir, stream_table
 
 
 def feed_stream(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
     return stream_table(spark, root, "change_feed", max_files)
 
 
-def deduped(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("written_at", DEDUP_DELAY).dropDuplicates([*fd.MESSAGE_KEY, "written_at"])
-
-
 def subscribe(spark: SparkSession, root: str, group: str, topics=(fd.DEFAULT_TOPIC,), start: str = "earliest") -> DataFrame:
     """Run consumer ``group`` over everything available and return all it has delivered.
 
     ``start="latest"`` delivers only messages written after the subscription
     is first made; the start time is kept beside the group's checkpoint.
+
+    A redelivered message is dropped by its key against all that was delivered,
+    so neither late nor disordered messages are lost. Each micro-batch replaces
+    its own folder, so a batch that is processed again delivers nothing twice.
     """
     base = job_dir(spark, root, "topics", group)
     s = feed_stream(spark, root).where(F.col("topic").isin(*topics))
@@ -42,26 +38,32 @@ def subscribe(spark: SparkSession, root: str, group: str, topics=(fd.DEFAULT_TOP
         s = s.where(F.col("written_at") > F.lit(since))
     elif start != "earliest":
         raise ValueError("start is 'earliest' or 'latest'")
-    out = deduped(s).select("topic", "vgroup", "offset", "db", "kind", "table_name", "written_at")
+    out = s.select("topic", "vgroup", "offset", "db", "kind", "table_name", "written_at")
+    delivered, schema = f"{base}/delivered", out.schema.add("batch", "long")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(fd.MESSAGE_KEY)
+        before = existing_table(batch.sparkSession, delivered, schema)
+        if before is not None:
+            new = new.join(before.where(F.col("batch") < batch_id).select(*fd.MESSAGE_KEY), fd.MESSAGE_KEY, "left_anti")
+        new.write.mode("overwrite").parquet(f"{delivered}/batch={batch_id}")
+
     q = (
-        out.writeStream.format("parquet")
-        .option("path", f"{base}/delivered")
+        out.writeStream.foreachBatch(deliver)
         .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(out.schema).parquet(f"{base}/delivered")
+    return spark.read.schema(schema).parquet(delivered).drop("batch")
 
 
 def _subscription_time(spark: SparkSession, path: str) -> dt.datetime:
-    try:
-        return spark.read.parquet(path).first()["at"]
-    except Exception:
+    """When the group subscribed; now, and kept for later runs, if it has not."""
+    if existing_table(spark, path, "at timestamp") is None:
         now = dt.datetime.now(dt.timezone.utc)
-        spark.createDataFrame([(now,)], "at timestamp").write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).first()["at"]
+        spark.createDataFrame([(now,)], "at timestamp").write.parquet(path)
+    return spark.read.parquet(path).first()["at"]
 
 
 def replicate(spark: SparkSession, root: str, topic: str = fd.DEFAULT_TOPIC, exclude_origin: bool = True) -> DataFrame:

@@ -1,28 +1,23 @@
 """Streaming StatsD flush: tumbling windows over ``statsd_lines`` read as a stream.
 
-Each micro-batch de-duplicates retransmitted lines within the watermark,
-parses them and updates per-(window, key) aggregates kept in the state
-store. The aggregates are order-aware folds (gauges apply samples in
-arrival order), so the result equals the batch flush. Windows older than the
-watermark are finalized and dropped from state, keeping it bounded by the
-delay rather than the stream's length.
-
-The query runs in update mode into a ``foreachBatch`` writer that replaces
-``updates/batch=<id>`` with that batch's changed windows; a batch replayed
-after a failure rewrites its own folder. The flushed table is the last
-update of each window, so windows still open when the input ends are
-included, and a restart from the checkpoint neither loses nor repeats one.
+Retransmitted lines are dropped within the watermark, and per-(window, key)
+aggregates are kept in the state store. A window is appended to the flushed
+table once, when the watermark passes its end, and its state is then freed. The
+aggregates are order-aware folds (gauges apply samples in arrival order), so the
+result equals the batch flush.
+
+State holds the samples of windows that are still open, so its size follows the
+delay and not the stream's length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.functions.timeutil import window_end
-from metricfold.operators.statsd_agg import TIMING_FIELDS, TIMING_TYPES, counter_contribution, timing_weight
+from metricfold.operators.statsd_agg import TIMING_FIELDS, TIMING_TYPES, counter_contribution, flush_points, timing_weight
 from metricfold.sources import statsd
-from metricfold.tables import job_dir, stream_table
+from metricfold.tables import job_dir, read_table, stream_table
 
 WATERMARK = "10 minutes"
 
@@ -32,12 +27,12 @@ def window_aggregates(samples: DataFrame, interval: int = 5) -> DataFrame:
     mt = F.col("metric_type")
     s = samples.where(mt != "distribution").select(
         "*",
-        window_end("received_at", interval).alias("window_end"),
         F.array_sort(F.map_entries("tags")).alias("tag_key"),
         F.when(mt.isin(*TIMING_TYPES), timing_weight()).alias("w"),
     ).where(~mt.isin(*TIMING_TYPES) | F.col("w").isNotNull())
     seq = F.struct("packet_id", "line_no", "group_pos")
-    return s.groupBy("window_end", "name", "tag_key").agg(
+    # F.window keeps the watermark of received_at, which closes windows and frees their state.
+    return s.groupBy(F.window("received_at", f"{interval} seconds").alias("window"), "name", "tag_key").agg(
         F.first("metric_type").alias("metric_type"),
         F.sum(F.when(mt == "counter", counter_contribution())).alias("_counter"),
         F.collect_list(F.when(mt == "gauge", F.struct(seq.alias("seq"), F.col("signed"), F.col("value")))).alias("_gauge"),
@@ -74,36 +69,37 @@ def fields_of(aggs: DataFrame) -> DataFrame:
         .when(mtype == "set", F.create_map(F.lit("value"), F.size("_members").cast("double")))
         .otherwise(F.create_map(*[x for f in TIMING_FIELDS for x in (F.lit(f), timing[f])]))
     )
-    return df.select("window_end", "name", F.map_from_entries("tag_key").alias("tags"), fields.alias("fields"))
+    return df.select(F.col("window.end").alias("window_end"), "name", F.map_from_entries("tag_key").alias("tags"), fields.alias("fields"))
+
 
+def stream_flush(
+    spark: SparkSession, root: str, interval: int = 5, delay: str = "1 day", max_files: int = 1, name: str = "statsd_window"
+) -> DataFrame:
+    """Run the streaming flush over everything available and return the flushed table.
 
-def stream_flush(spark: SparkSession, root: str, interval: int = 5, name: str = "statsd_window") -> DataFrame:
-    """Run the streaming flush over everything available and return the flushed table."""
+    Lines that arrive more than ``delay`` behind the newest one may be dropped,
+    so it should exceed the disorder of arrival. Windows still open when the input
+    ends stay in the stream's state for later runs; the returned table has them
+    as a batch flush of the lines after the last closed window.
+    """
     base = job_dir(spark, root, "stream", name)
     lines = (
-        stream_table(spark, root, "statsd_lines")
-        .withWatermark("received_at", WATERMARK)
+        stream_table(spark, root, "statsd_lines", max_files)
+        .withWatermark("received_at", delay)
         .dropDuplicatesWithinWatermark(["packet_id", "line_no"])
     )
-    aggs = window_aggregates(statsd.statsd_samples(lines), interval)
-    updates = f"{base}/updates"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fields_of(batch).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
-
+    closed = fields_of(window_aggregates(statsd.statsd_samples(lines), interval))
     q = (
-        aggs.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        closed.writeStream.outputMode("append").format("parquet")
+        .option("path", f"{base}/closed")
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return latest_updates(spark.read.parquet(updates))
-
-
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The last written update of each (window_end, name, tags)."""
-    u = updates.select("*", F.array_sort(F.map_entries("tags")).alias("_tk"))
-    w = Window.partitionBy("window_end", "name", "_tk").orderBy(F.col("batch").desc())
-    return u.select("*", F.row_number().over(w).alias("_rn")).where("_rn = 1").select("window_end", "name", "tags", "fields")
+    done = spark.read.schema(closed.schema).parquet(f"{base}/closed")
+    last = done.agg(F.max("window_end")).first()[0]
+    rest = read_table(spark, root, "statsd_lines")
+    if last is not None:
+        rest = rest.where(F.col("received_at") >= F.lit(last))
+    return done.unionByName(flush_points(statsd.statsd_samples(statsd.dedup_lines(rest)), interval))

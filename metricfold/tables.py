@@ -67,6 +67,18 @@ def job_dir(spark: SparkSession, root: str, *parts: str) -> str:
     return "/".join([work_root(spark), "metricfold", key, *parts])
 
 
+def existing_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path`` read with its own ``schema``, or None when it has not been written yet.
+
+    Partition values are read as the schema says, so a database named ``007``
+    stays text. Any other failure is raised.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        return None
+    return spark.read.schema(schema).parquet(path)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
