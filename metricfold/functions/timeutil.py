@@ -90,6 +90,55 @@ def datetime_text_to_ns(text, tz: str = "UTC") -> Column:
     return F.when(fits, F.try_add(F.try_multiply(F.unix_micros(whole), F.lit(1000)), F.coalesce(frac_ns, F.lit(0))))
 
 
+#: Digits only, in units of one second and of its thousandth, millionth and billionth part.
+EPOCH_FORMATS = {"unix": 1_000_000_000, "unix_ms": 1_000_000, "unix_us": 1000, "unix_ns": 1}
+_MONTH, _CLOCK, _OFFSET = r"(?<mon>[A-Z][a-z]{2})", r"(?<clock>\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)", r"(?<zone>Z|[+-]\d{2}:?\d{2})"
+#: Named layouts; a layout without seconds or zone has second 00 and the zone given.
+TIME_LAYOUTS = {
+    "ansic": rf"[A-Z][a-z]{{2}} {_MONTH} +(?<day>\d{{1,2}}) {_CLOCK} (?<year>\d{{4}})",
+    "rubydate": rf"[A-Z][a-z]{{2}} {_MONTH} (?<day>\d{{2}}) {_CLOCK} {_OFFSET} (?<year>\d{{4}})",
+    "rfc822z": rf"(?<day>\d{{2}}) {_MONTH} (?<year>\d{{2}}) (?<clock>\d{{2}}:\d{{2}}) {_OFFSET}",
+    "rfc1123z": rf"[A-Z][a-z]{{2}}, (?<day>\d{{2}}) {_MONTH} (?<year>\d{{4}}) {_CLOCK} {_OFFSET}",
+    "rfc3339": rf"(?<year>\d{{4}})-(?<mon>\d{{2}})-(?<day>\d{{2}})T{_CLOCK}{_OFFSET}",
+    "rfc3339nano": rf"(?<year>\d{{4}})-(?<mon>\d{{2}})-(?<day>\d{{2}})T{_CLOCK}{_OFFSET}",
+}
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
+def time_text_to_ns(text, layout: str = "datetime", tz: str = "UTC") -> Column:
+    """Epoch nanoseconds of a time written in a named form, or NULL where it does not fit.
+
+    ``layout`` is ``datetime`` (see :func:`datetime_text_to_ns`), one of
+    :data:`EPOCH_FORMATS` or one of :data:`TIME_LAYOUTS`. ``tz`` is the zone of
+    times that name none.
+    """
+    t = _col(text)
+    if layout == "datetime":
+        return datetime_text_to_ns(t, tz)
+    if layout in EPOCH_FORMATS:
+        return F.when(t.rlike(r"^-?\d+$"), F.try_multiply(t.try_cast("bigint"), F.lit(EPOCH_FORMATS[layout])))
+    if layout not in TIME_LAYOUTS:
+        raise ValueError(f"unknown time layout {layout!r}")
+    pattern = TIME_LAYOUTS[layout]
+    groups = [g.split(">")[0] for g in pattern.split("(?<")[1:]]
+
+    def part(name: str) -> Column:
+        return F.regexp_extract(t, f"^{pattern}$", groups.index(name) + 1)
+
+    month = part("mon")
+    if "[A-Z][a-z]{2})" in pattern:
+        month = F.lpad(F.array_position(F.array(*map(F.lit, _MONTHS)), month).cast("string"), 2, "0")
+    year = F.when(F.length(part("year")) == 2, F.concat(F.when(part("year") >= "69", F.lit("19")).otherwise(F.lit("20")), part("year"))).otherwise(part("year"))
+    clock = F.when(F.length(part("clock")) == 5, F.concat(part("clock"), F.lit(":00"))).otherwise(part("clock"))
+    wall = F.concat(year, F.lit("-"), month, F.lit("-"), F.lpad(part("day"), 2, "0"), F.lit(" "), clock)
+    if "zone" not in groups:
+        return F.when(t.rlike(f"^{pattern}$"), datetime_text_to_ns(wall, tz))
+    digits = F.regexp_replace(part("zone"), ":", "")
+    minutes = F.when(digits == "Z", 0).otherwise(F.substring(digits, 2, 2).try_cast("int") * 60 + F.substring(digits, 4, 2).try_cast("int"))
+    ahead = F.when(digits.startswith("-"), -minutes).otherwise(minutes).cast("bigint") * F.lit(60_000_000_000)
+    return F.when(t.rlike(f"^{pattern}$"), F.try_subtract(datetime_text_to_ns(wall, "UTC"), ahead))
+
+
 def ns_to_local_parts(ns, tz: str) -> tuple[Column, Column]:
     """Wall-clock time (to the microsecond) in ``tz`` and its UTC offset in seconds."""
     us = floor_div(ns, 1000)

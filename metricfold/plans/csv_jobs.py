@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.sources import csv_upload
+from metricfold.sinks.tables import replace_table
+from metricfold.sources import csv_schema, csv_upload
 from metricfold.tables import existing_table, job_dir, read_table
 
 
@@ -46,3 +47,18 @@ def csv_load(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_coerce(spark: SparkSession, root: str) -> DataFrame:
     return csv_upload.coerced(_lines(spark, root))
+
+
+def csv_schema_load(spark: SparkSession, root: str, schemas=csv_schema.DEFAULT_SCHEMAS) -> DataFrame:
+    """Load uploads into targets that each have columns of their own.
+
+    Rejected uploads are written with their reason, and rows are written by
+    target. Each run replaces both tables.
+    """
+    base = job_dir(spark, root, "csv_schema")
+    judged = csv_schema.judged_by_schema(_lines(spark, root), schemas)
+    rejects = judged.where("reason is not null").groupBy("upload_id", "target", "reason").agg(F.count("*").alias("lines"))
+    replace_table(rejects, f"{base}/rejects")
+    rows = judged.where("reason is null").drop("reason")
+    rows.write.mode("overwrite").partitionBy("target").parquet(f"{base}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{base}/rows").select(*rows.columns)
