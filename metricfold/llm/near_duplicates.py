@@ -2,11 +2,12 @@
 
 Shingle sets are compared only within bands of similar size. For such a band
 the similarity bounds the number k of shingles in which two linked sets can
-differ. The shingle domain is cut into more than k partitions, so two linked
-sets agree on some whole partition, and a hash of a partition's shingles is a
-signature they share. Partitions with fewer than two shingles say little; a
-document leaves them out whenever the count of its fuller partitions proves
-that one of those must agree too, so no link is lost.
+differ. The shingle domain is cut into a third more than k partitions, so two
+linked sets agree on many whole partitions, and a hash of a partition's shingles
+is a signature they share. Empty partitions say nothing; a document leaves them
+out whenever the count of its other partitions proves that one of those must
+agree too. A set that shares fewer signatures than any link would bring has no
+link and is dropped early. No link is lost.
 
 Documents that share a signature are then compared in blocks by exact set
 intersection. Exact copies count as one set throughout.
@@ -29,8 +30,6 @@ from metricfold.llm.workspace import discard, sent_if_small, stored
 #: A block of sets that are compared with each other holds about so many sets and shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 400_000
 #: Set hashes are 64 bits wide; collisions become likely only beyond some 10^9 different documents.
-_FULLER = 2
-
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct ``width``-word shingles, A to Z in lower case.
@@ -65,25 +64,31 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(first)
 
 
-def signatures(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures of a set, for its own band and for the next one."""
-    found = []
+def signatures(shingles: np.ndarray, bands: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """PartEnum signatures of a set, for its own band and for the next one, and how many of each a link shares.
+
+    The lowest bit of a signature says whether its band's number is even or odd,
+    and the two least counts come in that order.
+    """
+    found, least = [], [0, 0]
     band = int(np.searchsorted(bands, len(shingles), side="right")) - 1
     for tag in (band, band + 1):
         differ = int((100 - percent) * (bands[tag] + bands[tag + 1] - 2) // (100 + percent))
-        parts = differ + 1 + (differ + 1) // 6
+        parts = differ + 1 + (differ + 1) // 3
         part = (scrambled(shingles + np.uint64(tag)) % np.uint64(parts)).astype(np.int64)
         sizes = np.bincount(part, minlength=parts)
         content = np.zeros(parts, np.uint64)
         np.add.at(content, part, scrambled(shingles ^ np.uint64(0x5BD1E995)))
-        fuller = np.flatnonzero(sizes >= _FULLER)
-        used = fuller if len(fuller) > differ else np.arange(parts)
-        found.append(scrambled(content[used] + scrambled(used.astype(np.uint64) + np.uint64(tag << 40))))
-    return np.concatenate(found)
+        filled = np.flatnonzero(sizes)
+        used = filled if len(filled) > differ else np.arange(parts)
+        least[tag & 1] = max(1, len(filled) - differ)
+        signed = scrambled(content[used] + scrambled(used.astype(np.uint64) + np.uint64(tag << 40)))
+        found.append(signed & ~np.uint64(1) | np.uint64(tag & 1))
+    return np.concatenate(found), least
 
 
 def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """id, text_key, n_shingles, set_key and signatures of each document.
+    """id, text_key, n_shingles, set_key, signatures and their least shared counts for each document.
 
     Copies within one task carry the signatures once.
     """
@@ -94,20 +99,22 @@ def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in batches:
             for start, length in text_blocks(batch.column("text")):
                 block = batch.slice(start, length)
-                sizes, keys, signed = [], [], []
+                sizes, keys, signed, least = [], [], [], []
                 for shingles in shingle_sets(block.column("text"), width):
                     key = set_key(shingles) if len(shingles) else None
                     sizes.append(len(shingles))
                     keys.append(key)
-                    signed.append(None if key is None or key in seen else signatures(shingles, bands, percent).view(np.int64))
+                    own, counts = (None, None) if key is None or key in seen else signatures(shingles, bands, percent)
+                    signed.append(None if own is None else own.view(np.int64))
+                    least.append(counts)
                     seen.add(key)
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("id"), block.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(signed, pa.list_(pa.int64()))],
-                    names=["id", "text_key", "n_shingles", "set_key", "signatures"],
+                    [block.column("id"), block.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(signed, pa.list_(pa.int64())), pa.array(least, pa.list_(pa.int32()))],
+                    names=["id", "text_key", "n_shingles", "set_key", "signatures", "least"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {kind}, text_key bigint, n_shingles bigint, set_key bigint, signatures array<bigint>")
+    return docs.mapInArrow(sign, f"id {kind}, text_key bigint, n_shingles bigint, set_key bigint, signatures array<bigint>, least array<int>")
 
 
 def _neighbourhoods(keys: DataFrame) -> DataFrame:
@@ -119,7 +126,14 @@ def _neighbourhoods(keys: DataFrame) -> DataFrame:
     rows = keys.select(F.explode("signatures").alias("signature"), "set_key")
     same = Window.partitionBy("signature")
     shared = rows.withColumns({"low": F.min("set_key").over(same), "high": F.max("set_key").over(same)}).where("low != high")
-    shared = stored(shared.select("signature", "set_key").distinct(), "shared")
+    met = shared = stored(shared.select("signature", "set_key").distinct(), "shared")
+    band = F.col("signature").bitwiseAND(1).cast("int")
+    least = keys.where("least is not null").select("set_key", F.posexplode("least").alias("band", "least")).distinct()
+    enough = shared.groupBy("set_key", band.alias("band")).agg(F.count("*").alias("n")).join(least, ["set_key", "band"]).where("n >= least")
+    shared = shared.withColumn("band", band).join(enough.select("set_key", "band"), ["set_key", "band"]).drop("band")
+    sizes = shared.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = stored(shared.join(sizes.select("signature"), "signature"), "shared-enough")
+    discard(met)
     sizes = shared.groupBy("signature").agg(F.count("*").alias("sets"))
     weights = shared.join(sizes, "signature").groupBy("set_key").agg(F.sum("sets").alias("weight"))
     leaders = shared.join(weights, "set_key").groupBy("signature").agg(F.max_by("set_key", F.struct("weight", "set_key")).alias("leader"))
@@ -202,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     signed = stored(_keys(docs, width, percent), "signatures")
-    keys = stored(signed.drop("signatures"), "set-keys")
+    keys = stored(signed.drop("signatures", "least"), "set-keys")
     neighbourhoods = stored(_neighbourhoods(signed), "neighbourhoods")
     discard(signed)
 
