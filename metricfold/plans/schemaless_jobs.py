@@ -105,8 +105,8 @@ def mixed_protocol_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, root, "schemaless")
     pts_path, rej_path, reg_path = f"{base}/points", f"{base}/ingest_rejects", f"{base}/series"
     src = payloads(spark, root)
-    rejects = schemaless.ingest_rejects(src)
-    _not_in(rejects, existing_table(spark, rej_path, rejects.schema), "payload_id").write.mode("append").parquet(rej_path)
+    held = existing_table(spark, rej_path, schemaless.ingest_rejects(src).schema)
+    schemaless.ingest_rejects(_not_in(src, held, "payload_id")).write.mode("append").parquet(rej_path)
     day = F.date_from_unix_date(floor_div(floor_div(F.col("ts_ns"), 1000), MICROS_PER_DAY).cast("int"))
     schema = schemaless.mixed_points(src, ("received_at", "ttl_days")).withColumn("day", day).schema
     todo = _not_in(src, existing_table(spark, pts_path, schema), "payload_id")

@@ -137,3 +137,15 @@ def statsd_idle_expiry(spark: SparkSession, root: str) -> DataFrame:
 
 def statsd_cumulative(spark: SparkSession, root: str, interval: int = 5) -> DataFrame:
     return statsd_agg.statsd_cumulative(samples(spark, root), interval)
+
+
+def statsd_template_flush(spark: SparkSession, root: str, templates=DEFAULT_TEMPLATES, ps=statsd_agg.DEFAULT_PERCENTILES) -> DataFrame:
+    """StatsD flush with name templates, DogStatsD tags and percentiles.
+
+    Buckets that a template maps to fields of one measurement become one point.
+    Rejected lines and the points are written as tables.
+    """
+    replace_table(rejects(spark, root), job_dir(spark, root, "statsd", "template_rejects"))
+    parsed = statsd.statsd_samples(landed_lines(spark, root), True, tuple(templates)).dropDuplicates(SAMPLE_KEY)
+    points = statsd_agg.field_points(parsed.where(F.col("metric_type") != "distribution"), ps)
+    return replace_table(points, job_dir(spark, root, "statsd", "template_points"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricfold.functions.names import template_split
 from metricfold.functions.values import NUMBER, REST, entries_to_map, items_from, kv, parse_number, trunc_to_long
 
 # StatsD type codes and the metric_type tag each one gets.
@@ -132,13 +133,16 @@ def parse_lines(lines: DataFrame, datadog_tags: bool = False) -> DataFrame:
     )
 
 
-def statsd_samples(lines: DataFrame, datadog_tags: bool = False) -> DataFrame:
+def statsd_samples(lines: DataFrame, datadog_tags: bool = False, templates: tuple[str, ...] | None = None) -> DataFrame:
     """Typed samples, one per valid value group, from de-duplicated lines.
 
     ``name`` is the bucket before its first comma with dots as underscores;
     ``tags`` are the bucket's ``k=v`` pairs (last wins), then DogStatsD tags
     when enabled, then ``metric_type``. ``value`` is NULL for sets, whose text
     is in ``member``. Counter values are truncated toward zero.
+
+    With ``templates``, ``name`` is the measurement that they find in the bucket,
+    a column ``field`` is added, and their tags override the bucket's own.
     """
     parsed = parse_lines(lines, datadog_tags)
     valid = F.slice(
@@ -146,12 +150,19 @@ def statsd_samples(lines: DataFrame, datadog_tags: bool = False) -> DataFrame:
     )
     inline = _bucket_tags(F.col("bucket"))
     extra = _datadog_tags(F.col("line")) if datadog_tags else F.array()
-    base_entries = F.filter(
-        F.concat(inline, extra) if datadog_tags else inline, lambda e: e["k"] != "metric_type"
-    )
+    bucket = F.substring_index(F.col("bucket"), ",", 1)
+    found = [inline]
+    name, field = F.regexp_replace(bucket, r"\.", "_"), []
+    if templates is not None:
+        split = template_split(bucket, templates)
+        name, field = split["measurement"], [split["field"].alias("field")]
+        found.append(F.transform(F.map_entries(split["tags"]), lambda e: kv(e["key"], e["value"])))
+    if datadog_tags:
+        found.append(extra)
+    base_entries = F.filter(F.concat(*found), lambda e: e["k"] != "metric_type")
     exploded = parsed.select(
         "packet_id", "line_no", "received_at",
-        F.regexp_replace(F.substring_index(F.col("bucket"), ",", 1), r"\.", "_").alias("name"),
+        name.alias("name"), *field,
         base_entries.alias("_entries"),
         F.posexplode(valid).alias("group_pos", "g"),
     )
@@ -174,6 +185,7 @@ def statsd_samples(lines: DataFrame, datadog_tags: bool = False) -> DataFrame:
         F.when(F.col("g.mtype") == "s", F.col("g.vtext")).alias("member"),
         F.col("g.signed").alias("signed"),
         F.col("g.rate").alias("rate"),
+        *["field"] * bool(field),
     )
 
 
