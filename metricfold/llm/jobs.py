@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricfold.llm import language, line_templates, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
+from metricfold.llm.workspace import sampled
 from metricfold.tables import read_table
 
 
@@ -17,6 +18,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``text`` and ``label`` of about ``rows`` documents of each label.
+
+    Labels are sampled before the join, so a table of bounded size is sent to the
+    documents and their texts stay in place.
+    """
+    picked = sampled(labels.where(F.col(label).isNotNull()), F.col(label), F.col("doc_id"), rows).select("doc_id", label)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", label)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled documents that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
@@ -56,8 +67,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels of documents that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.where(~held_out()).join(labels, "doc_id").select("text", "toxic"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out())
+    model = toxicity.learn_toxicity(labelled_texts(docs, labels, "toxic", 6000))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
@@ -65,8 +76,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts and a verdict for every document; the line model learns from the quality labels."""
     docs = read_table(spark, sf_dir, "documents")
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.learn_lines(docs.join(labels, "doc_id").select("text", "quality"))
+    model = quality.learn_lines(labelled_texts(docs, read_table(spark, sf_dir, "labels"), "quality", 1500))
     return docs.select("doc_id", quality.quality(F.col("text"), model).alias("q")).select("doc_id", "q.*")
 
 

@@ -120,7 +120,7 @@ class LineModel:
         return labels
 
 
-def fit_lines(lines: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 250, rate: float = 0.1, penalty: float = 0.01) -> LineModel:
+def fit_lines(lines: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 250, rate: float = 0.1, penalty: float = 0.001) -> LineModel:
     """Maximum likelihood of labelled line sequences by gradient steps; forward and backward sums give the expectations."""
     count, longest = len(bounds) - 1, int(np.diff(bounds).max())
     place = np.arange(len(lines)) - np.repeat(bounds[:-1], np.diff(bounds))
