@@ -177,7 +177,8 @@ def _links(neighbourhoods: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """
     sizes = neighbourhoods.join(sets.select("set_key", "n_shingles"), "set_key").groupBy("leader").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     # Few neighbourhoods need more than one block; only those are looked up.
-    placed = neighbourhoods.join(sizes.where("blocks > 1"), "leader", "left").fillna(1, "blocks").withColumn("own", F.pmod(F.hash("set_key"), F.col("blocks")))
+    large = sent_if_small(stored(sizes.where("blocks > 1"), "large"))
+    placed = neighbourhoods.join(large, "leader", "left").fillna(1, "blocks").withColumn("own", F.pmod(F.hash("set_key"), F.col("blocks")))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("set_key", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
 
