@@ -23,13 +23,16 @@ def with_series(points: DataFrame) -> DataFrame:
     return points.select("*", point_series_id(F.col("measurement"), F.col("tags")).alias("series_id"))
 
 
-def upsert(points: DataFrame) -> DataFrame:
-    """One row per (db, series_id, ts_ns, field): the write with the greatest (payload_id, pos)."""
+def upsert(points: DataFrame, carry: tuple[str, ...] = ("measurement",)) -> DataFrame:
+    """One row per (db, series_id, ts_ns, field): the write with the greatest (payload_id, pos).
+
+    ``carry`` names columns that are the same for all points of a series.
+    """
     p = with_series(points)
     last = F.max(F.struct("payload_id", "pos", "kind", *VALUE_COLUMNS)).alias("_w")
-    g = p.groupBy("db", "series_id", "ts_ns", "field").agg(last, F.first("measurement").alias("measurement"))
+    g = p.groupBy("db", "series_id", "ts_ns", "field").agg(last, *[F.first(c).alias(c) for c in carry])
     return g.select(
-        "db", "measurement", "series_id", "ts_ns", "field", F.col("_w.kind").alias("kind"),
+        "db", *carry, "series_id", "ts_ns", "field", F.col("_w.kind").alias("kind"),
         *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS], F.col("_w.payload_id").alias("payload_id"),
     )
 

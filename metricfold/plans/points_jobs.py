@@ -33,32 +33,38 @@ def schema_infer(spark: SparkSession, root: str) -> DataFrame:
     return pt.infer_schema(_points(spark, root))
 
 
-def measurement_schema(points: DataFrame, measurement: str) -> tuple[list, list[str]]:
-    """(field, kind) pairs and tag keys of one measurement, in order of first appearance.
+def measurement_schemas(points: DataFrame) -> dict[str, tuple[list, list[str]]]:
+    """For each measurement, (field, kind) pairs and tag keys, in order of first appearance.
 
-    Collected to the driver: its size is the measurement's column count,
-    not its row count.
+    One job over the points. What reaches the driver has a row per column, not
+    per point.
     """
-    m = points.where(F.col("measurement") == measurement)
     order = F.struct("payload_id", "pos")
-    fields = m.groupBy("field").agg(F.min_by("kind", order).alias("kind"), F.min(order).alias("o")).orderBy("o", "field")
-    tags = (
-        m.select("payload_id", "pos", F.explode(F.map_keys("tags")).alias("k"))
-        .groupBy("k").agg(F.min(order).alias("o")).orderBy("o", "k")
+    columns = F.concat(
+        F.array(F.struct(F.lit(False).alias("is_tag"), F.col("field").alias("name"))),
+        F.transform(F.map_keys("tags"), lambda k: F.struct(F.lit(True).alias("is_tag"), k.alias("name"))),
     )
-    return [(r.field, r.kind) for r in fields.collect()], [r.k for r in tags.collect()]
+    listed = points.select("measurement", "kind", "payload_id", "pos", F.explode(columns).alias("c"))
+    found = listed.groupBy("measurement", "c.is_tag", "c.name").agg(F.min_by("kind", order).alias("kind"), F.min(order).alias("o"))
+    schemas: dict[str, tuple[list, list[str]]] = {}
+    for r in found.orderBy("measurement", "o", "name").collect():
+        fields, tags = schemas.setdefault(r["measurement"], ([], []))
+        if r["is_tag"]:
+            tags.append(r["name"])
+        else:
+            fields.append((r["name"], r["kind"]))
+    return schemas
 
 
 def measurement_table(spark: SparkSession, root: str, measurement: str = "cpu") -> DataFrame:
     pts = _points(spark, root).where(F.col("measurement") == measurement)
-    fields, tags = measurement_schema(pts, measurement)
+    fields, tags = measurement_schemas(pts).get(measurement, ([], []))
     return pt.wide_table(pts, fields, tags)
 
 
 def supertable_scan(spark: SparkSession, root: str, measurement: str = "meters") -> DataFrame:
-    up = pt.upsert(_points(spark, root).where(F.col("measurement") == measurement))
-    reg = _registry(spark, root).where(F.col("measurement") == measurement).select("db", "series_id", "tags")
-    return up.join(reg, ["db", "series_id"]).select(
+    up = pt.upsert(_points(spark, root).where(F.col("measurement") == measurement), ("measurement", "tags"))
+    return up.select(
         "db", F.col("series_id").alias("tbname"), "tags", "ts_ns", "field", *pt.VALUE_COLUMNS
     )
 
