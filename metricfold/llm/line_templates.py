@@ -6,8 +6,10 @@ at that position, and any other counts as a variable field, as do all tokens wit
 digits. Templates that recur across documents are boilerplate.
 
 Copies of a document repeat all its lines, which does not make them boilerplate.
-A template is therefore counted once per family of documents, where a family
-shares the smallest hash of its word pairs, as copies and most near copies do.
+A template therefore has to occur in several texts of which no two are mostly the
+same. Texts are compared by MinHash sketches of their word pairs. Edited copies
+resemble any one of them, so a group of copies counts once whatever its size,
+also where chains of links between near duplicates would break.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from metricfold.llm.workspace import discard, sent_if_small, stored
 #: Leading tokens in the tree.
 DEPTH = 3
 _FIELD = np.uint64(0x5851F42D4C957F2D)
+#: Bytes of a sketch, and the share of common word pairs from which two texts are mostly the same.
+SKETCH, SAME_TEXT = 128, 0.5
+#: Texts with one template are compared in groups of about this many.
+COMPARED_TOGETHER = 500
 
 
 def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,8 +46,35 @@ def _line_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return text[used], place[used], np.append(starts[:-1][used], starts[-1]), tokens
 
 
+def sketches(text: np.ndarray, starts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A row of bytes for each text with lines: the smallest hash of its word pairs in each of ``SKETCH`` classes, 0 for none.
+
+    ``text`` and ``starts`` are those of :func:`_line_tokens`.
+    """
+    first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+    bounds = np.append(starts[first], starts[-1])
+    after = np.append(tokens[1:], np.uint64(0))
+    after[bounds[1:] - 1] = 0
+    pairs = scrambled(tokens + scrambled(after))
+    least = np.full(len(first) * SKETCH, np.iinfo(np.uint64).max)
+    np.minimum.at(least, np.repeat(np.arange(len(first)), np.diff(bounds)) * SKETCH + (pairs % np.uint64(SKETCH)).astype(np.int64), pairs)
+    short = np.where(least == np.iinfo(np.uint64).max, 0, scrambled(least) % np.uint64(255) + np.uint64(1))
+    return short.astype(np.uint8).reshape(len(first), SKETCH)
+
+
+def different(sketched: np.ndarray, most: int) -> list[int]:
+    """Rows of up to ``most`` sketches of which no two are mostly the same."""
+    chosen, left = [], np.arange(len(sketched))
+    while len(left) and len(chosen) < most:
+        own, others = sketched[left[0]], sketched[left]
+        chosen.append(int(left[0]))
+        same = ((others == own) & (own > 0)).sum(axis=1)
+        left = left[same < SAME_TEXT * ((others > 0) | (own > 0)).sum(axis=1)]
+    return chosen
+
+
 def _described(batches):
-    """One row per line: its document, place, leaf, hash and document family."""
+    """One row per line: its document, place, leaf and hash; the first one of a document has its sketch."""
     for batch in batches:
         for start, length in text_blocks(batch.column("text")):
             block = batch.slice(start, length)
@@ -55,14 +88,14 @@ def _described(batches):
             for k in range(DEPTH):
                 has = counts > k
                 leaf[has] = scrambled(leaf[has] + tokens[starts[:-1][has] + k])
-            pairs = scrambled(tokens + scrambled(np.append(tokens[1:], 0).astype(np.uint64)))
-            first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-            family = np.minimum.reduceat(pairs, starts[:-1][first])[np.cumsum(np.append(True, text[1:] != text[:-1])) - 1]
+            first = np.append(True, text[1:] != text[:-1])
+            sketched = np.full(len(text), None, object)
+            sketched[first] = [row.tobytes() for row in sketches(text, starts, tokens)]
             signed = lambda x: pa.array(x.view(np.int64))
             at = pa.array(text)
             yield pa.RecordBatch.from_arrays(
-                [block.column("id").take(at), block.column("text_key").take(at), pa.array(place, pa.int32()), signed(leaf), signed(line), signed(family)],
-                names=["id", "text_key", "place", "leaf", "line", "family"],
+                [block.column("id").take(at), block.column("text_key").take(at), pa.array(place, pa.int32()), signed(leaf), signed(line), pa.array(sketched, pa.binary())],
+                names=["id", "text_key", "place", "leaf", "line", "sketch"],
             )
 
 
@@ -88,22 +121,71 @@ def line_templates(lines: DataFrame, docs: DataFrame, least_families: int, const
     return found
 
 
+def _compared(uses: DataFrame, least_families: int) -> DataFrame:
+    """Of the texts with the same ``template`` and ``part``, up to ``least_families`` different ones, and how many were ``found``."""
+
+    def compare(batches):
+        template, part, key, sketch = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, SKETCH), np.uint8)
+
+        def chosen(a: int, b: int):
+            rows = np.array(different(sketch[a:b], least_families)) + a
+            return rows, np.full(len(rows), len(rows))
+
+        def batch_of(bounds):
+            rows, found = (np.concatenate(x) for x in zip(*(chosen(a, b) for a, b in zip(bounds[:-1], bounds[1:]))))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(template[rows]), pa.array(key[rows]), pa.array([x.tobytes() for x in sketch[rows]], pa.binary()), pa.array(found, pa.int64())],
+                names=["template", "text_key", "sketch", "found"],
+            )
+
+        for batch in batches:
+            new = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("template", "part", "text_key")]
+            template, part, key = (np.concatenate(x) for x in zip((template, part, key), new))
+            sketch = np.concatenate([sketch, np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)])
+            bounds = np.append(0, np.flatnonzero((template[1:] != template[:-1]) | (part[1:] != part[:-1])) + 1)
+            if len(bounds) > 1:
+                yield batch_of(bounds)
+                # The last group may go on in the next batch.
+                template, part, key, sketch = (x[bounds[-1] :] for x in (template, part, key, sketch))
+        if len(template):
+            yield batch_of([0, len(template)])
+
+    dealt = uses.select("template", "part", "text_key", "sketch").repartition("template", "part").sortWithinPartitions("template", "part", "text_key")
+    return dealt.mapInArrow(compare, "template bigint, text_key bigint, sketch binary, found bigint")
+
+
+def recurring_templates(uses: DataFrame, texts: DataFrame, least_families: int) -> DataFrame:
+    """``template`` of those ``uses`` (template, text_key) that occur in ``least_families`` or more different ``texts`` (text_key, sketch).
+
+    A template's texts are compared in parts of bounded size. Where no part has
+    enough different ones, those found in all its parts are compared.
+    """
+    counts = uses.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_families)
+    counts = counts.select("template", F.ceil(F.col("n") / COMPARED_TOGETHER).alias("parts"))
+    uses = uses.join(sent_if_small(stored(counts, "template-counts")), "template").join(texts, "text_key")
+    found = stored(_compared(uses.withColumn("part", F.pmod(F.xxhash64("text_key"), F.col("parts"))), least_families), "different-texts")
+    totals = found.groupBy("template").agg(F.max("found").alias("most"), F.count("*").alias("n"))
+    open_ = totals.where((F.col("most") < least_families) & (F.col("n") >= least_families)).select("template")
+    again = _compared(found.join(open_, "template").withColumn("part", F.lit(0).cast("bigint")), least_families)
+    return found.union(again).where(F.col("found") >= least_families).select("template").distinct()
+
+
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_families: int = 8, constant: float = 0.6) -> DataFrame:
     """``id, text_key, lines, dropped``: places of boilerplate lines in each different document that has any.
 
     A line's template keeps at least the share ``constant`` of its tokens; a line
     that varies more is its own template. Templates found in ``least_families``
-    or more families of documents are boilerplate. A document made of nothing
+    or more different texts are boilerplate; copies and edited copies are one. A document made of nothing
     else stays as it is: that is a copy or a short text, not a page around its
     boilerplate.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    lines = stored(docs.mapInArrow(_described, f"id {kind}, text_key bigint, place int, leaf bigint, line bigint, family bigint"), "lines")
+    lines = stored(docs.mapInArrow(_described, f"id {kind}, text_key bigint, place int, leaf bigint, line bigint, sketch binary"), "lines")
     templates = line_templates(lines, docs, least_families, constant)
-    families = lines.select("line", "family").distinct()
-    named = families.join(templates, "line", "left").select("line", F.coalesce("template", "line").alias("template"), "family")
-    common = named.select("template", "family").distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_families).select("template")
+    named = lines.select("line", "text_key").distinct().join(templates, "line", "left").select("line", F.coalesce("template", "line").alias("template"), "text_key")
+    texts = lines.where("sketch is not null").select("text_key", "sketch").dropDuplicates(["text_key"])
+    common = stored(recurring_templates(named.select("template", "text_key").distinct(), texts, least_families), "recurring-templates")
     found = named.select("line", "template").distinct().join(common, "template", "left_semi").select("line")
     marked = lines.select("id", "text_key", "place", "line").distinct().join(found.withColumn("common", F.lit(True)), "line", "left")
     per_doc = marked.groupBy("id", "text_key").agg(F.count("*").alias("lines"), F.sort_array(F.collect_list(F.when(F.col("common"), F.col("place")))).alias("dropped"))

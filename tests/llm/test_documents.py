@@ -232,6 +232,22 @@ def test_boilerplate_lines(spark, rng):
     assert got[70]["text"] is None and got[71]["text"] == "" and got[72]["text"] == "All rights reserved."
 
 
+@pytest.fixture(scope="module")
+def many_words(rng):
+    return ["".join(w) for w in rng.choice(list("abcdefghijklmnop"), (3000, 6))]
+
+
+def lines_of(words, width=15):
+    return "\n".join(" ".join(words[i : i + width]) for i in range(0, len(words), width))
+
+
+@pytest.mark.parametrize("changed", [0.02, 0.05])
+def test_edited_copies_keep_their_lines(spark, rng, many_words, changed):
+    base = rng.choice(many_words, 240)
+    copies = [lines_of(np.where(rng.random(240) < changed, rng.choice(many_words, 240), base)) for _ in range(3000)]
+    assert line_templates.drop_recurring_lines(docs_table(spark, copies)).where("dropped_lines > 0").count() == 0
+
+
 def test_toxicity_held_out_misspelled_and_quoted(spark, rng):
     # A made-up insult stands for abusive words.
     insult = lambda: sentence(rng, ENGLISH, 20) + " " + rng.choice(["blorgface", "snarkwit"]) + " " + sentence(rng, ENGLISH, 20)
