@@ -248,6 +248,13 @@ def test_edited_copies_keep_their_lines(spark, rng, many_words, changed):
     assert line_templates.drop_recurring_lines(docs_table(spark, copies)).where("dropped_lines > 0").count() == 0
 
 
+def test_passages_shared_by_unrelated_documents_are_dropped(spark, rng, many_words):
+    own = [lines_of(rng.choice(many_words, 60)) for _ in range(240)]
+    passages = [lines_of(rng.choice(many_words, 60)) for _ in range(12)]
+    got = line_templates.drop_recurring_lines(docs_table(spark, [f"{text}\n{passages[i % 12]}" for i, text in enumerate(own)])).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate(own))
+
+
 def test_toxicity_held_out_misspelled_and_quoted(spark, rng):
     # A made-up insult stands for abusive words.
     insult = lambda: sentence(rng, ENGLISH, 20) + " " + rng.choice(["blorgface", "snarkwit"]) + " " + sentence(rng, ENGLISH, 20)
