@@ -111,11 +111,12 @@ def line_templates(lines: DataFrame, docs: DataFrame, least_families: int, const
     masked = F.transform(tokens, lambda w: F.when(w.rlike("[0-9]"), F.lit("")).otherwise(w))
     listed = stored(split.dropDuplicates(["line"]).select("line", "leaf", F.posexplode(masked).alias("position", "token")), "tokens")
     common = listed.groupBy("leaf", "position", "token").agg(F.count("*").alias("n")).where((F.col("n") >= least_families) & (F.col("token") != ""))
+    deeper = F.col("position") >= DEPTH  # all lines of a leaf have the leading tokens in common
     fixed = listed.join(common, ["leaf", "position", "token"], "left").groupBy("leaf", "line").agg(
-        F.count("*").alias("tokens"), F.count("n").alias("fixed"),
+        F.count("*").alias("tokens"), F.count("n").alias("fixed"), F.count_if(deeper).alias("deeper"), F.count_if(deeper & F.col("n").isNotNull()).alias("deeper_fixed"),
         F.sum(F.when(F.col("n").isNotNull(), F.shiftright(F.xxhash64("position", "token"), 20)).otherwise(0)).alias("shape"),
     )
-    found = fixed.where((F.col("fixed") >= constant * F.col("tokens")) & (F.col("fixed") < F.col("tokens"))).select("line", F.xxhash64("leaf", "shape").alias("template"))
+    found = fixed.where((F.col("deeper_fixed") >= constant * F.col("deeper")) & (F.col("fixed") < F.col("tokens"))).select("line", F.xxhash64("leaf", "shape").alias("template"))
     found = stored(found, "templates")
     discard(listed)
     return found
@@ -173,8 +174,8 @@ def recurring_templates(uses: DataFrame, texts: DataFrame, least_families: int)
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_families: int = 8, constant: float = 0.6) -> DataFrame:
     """``id, text_key, lines, dropped``: places of boilerplate lines in each different document that has any.
 
-    A line's template keeps at least the share ``constant`` of its tokens; a line
-    that varies more is its own template. Templates found in ``least_families``
+    A line's template keeps at least the share ``constant`` of the tokens after the
+    ``DEPTH`` leading ones; a line that varies more is its own template. Templates found in ``least_families``
     or more different texts are boilerplate; copies and edited copies are one. A document made of nothing
     else stays as it is: that is a copy or a short text, not a page around its
     boilerplate.

@@ -255,6 +255,11 @@ def test_passages_shared_by_unrelated_documents_are_dropped(spark, rng, many_wor
     assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate(own))
 
 
+def test_short_lines_with_a_common_opening_stay(spark, rng, many_words):
+    texts = [f"{lines_of(rng.choice(many_words, 60))}\nthen she said {many_words[i]}\nand they went {many_words[i]} {many_words[-i]}" for i in range(1, 40)]
+    assert line_templates.drop_recurring_lines(docs_table(spark, texts)).where("dropped_lines > 0").count() == 0
+
+
 def test_toxicity_held_out_misspelled_and_quoted(spark, rng):
     # A made-up insult stands for abusive words.
     insult = lambda: sentence(rng, ENGLISH, 20) + " " + rng.choice(["blorgface", "snarkwit"]) + " " + sentence(rng, ENGLISH, 20)
