@@ -11,8 +11,10 @@ they fit. Pieces are then matched to the plan by their rank within their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKED_TOGETHER = 2000
 
 
-def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE given by the lines of a rank file (token in base64, id)."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+@dataclass(frozen=True)
+class Ranks:
+    """The lines of a rank file (token in base64, id), and the ids of ``added`` tokens, which are found in texts before anything is merged."""
+
+    lines: bytes
+    added: dict[str, int]
+
+
+def load_tokenizer(ranks: Ranks) -> tiktoken.Encoding:
+    """The byte-level BPE of a vocabulary."""
+    pairs = (line.split() for line in ranks.lines.splitlines() if line)
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens=ranks.added)
 
 
 def fullest(counts: dict[int, int], room: int) -> list[int]:
@@ -77,7 +87,7 @@ def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]
     return made
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, doc_id: str, text: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: Ranks, doc_id: str, text: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
 
     A document is its token ids and then ``end_id``. One that is longer than
@@ -91,7 +101,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, doc_id: str, text: str, capacity
                 block = batch.slice(first, rows)
                 owner, piece, start, length, crc, kept = [], [], [], [], [], []
                 for row, value in enumerate(block.column("text").to_pylist()):
-                    ids = np.append(tokenizer.encode_to_numpy(value or "", disallowed_special=()), end_id).astype("<u4")
+                    ids = np.append(tokenizer.encode_to_numpy(value or "", allowed_special="all"), end_id).astype("<u4")
                     ends = np.arange(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     for n, end in enumerate(ends.tolist()):
                         begin = max(0, ends[n - 1]) if n else 0
@@ -131,7 +141,7 @@ def _slots(spark: SparkSession, made: list[tuple[int, list[int]]]) -> DataFrame:
 
 
 def pack(
-    docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text", capacity: int = 2048, end_id: int = 0, keep_ids: bool = True
+    docs: DataFrame, ranks: Ranks, doc_id: str = "doc_id", text: str = "text", capacity: int = 2048, end_id: int = 0, keep_ids: bool = True
 ) -> DataFrame:
     """Every document's pieces with their place: ``sequence_id`` and ``offset`` within that sequence.
 
@@ -156,7 +166,8 @@ def pack(
     return placed.select(*columns, (F.col("sequence_from") + F.col("rank") - F.col("rank_from")).alias("sequence_id"), "offset")
 
 
-def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """The vocabulary's rank file from ``folder``, which defaults to ``$TOKENIZER_DIR``; read on the driver."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
-        return f.read()
+def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k") -> Ranks:
+    """The vocabulary's rank file and the added tokens of its JSON file from ``folder``, which defaults to ``$TOKENIZER_DIR``; read on the driver."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as whole:
+        return Ranks(ranks.read(), {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]})

@@ -167,10 +167,15 @@ def test_tokenizer_agrees_with_the_other_library(odd_texts):
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
     own = packing.load_tokenizer(packing.read_ranks())
     for text in [*filter(None, odd_texts[:6] + odd_texts[8:]), "<|endoftext|> it's  two\n\n  lines\t12", "日本語 🙂 naïve"]:
-        assert own.encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
+        assert own.encode(text, allowed_special="all") == other.encode(text, add_special_tokens=False).ids
+
+
+def test_packing_keeps_added_tokens_whole(spark):
+    ranks = packing.read_ranks()
+    ids = packing.pack(docs_table(spark, ["one<|endoftext|>two"]), ranks).first()["ids"]
+    assert ids.count(ranks.added["<|endoftext|>"]) == 1 and len(ids) == 4
 
 
 def test_fullest_combination(rng):
