@@ -10,7 +10,7 @@ on labelled texts turns a document's counts into a score.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from metricfold.llm.workspace import sampled, stored
 
 #: Letters of a word that are looked at, and the mark that ends a word.
 REACH, END = 14, "\x00"
-#: Whole words of so many letters or more also match with one spelling error, which counts as a part of a hit.
+#: Stems of so many letters or more also match with one spelling error, which counts as a part of a hit.
 FUZZY_FROM, MISSPELLED = 5, 0.7
 #: A hit is quoted if quotation marks stand within so many words on both sides.
 WINDOW = 6
@@ -35,16 +35,20 @@ _DEAD = 0
 
 @dataclass(frozen=True)
 class StemMatcher:
-    """``table[state, letter]`` is the next state; ``errors[state]`` is 0 or 1 if a stem has matched, else 2."""
+    """``table[state, letter]`` is the next state; ``errors[state]`` is 0 or 1 if a stem has matched, else 2.
+
+    ``ordinary`` beginnings belong to words of their own, not to misspelled stems.
+    """
 
     letters: np.ndarray
     table: np.ndarray
     errors: np.ndarray
+    ordinary: frozenset[str] = frozenset()
 
     @staticmethod
     def build(stems: list[str]) -> StemMatcher:
         children: list[dict[str, int]] = [{}]
-        ends, longest = set(), [0]
+        ends, longest = set(), [max((len(stem.rstrip(END)) for stem in stems), default=0)]
         for stem in stems:
             node = 0
             for letter in stem:
@@ -53,8 +57,7 @@ class StemMatcher:
                     children.append({})
                     longest.append(0)
                 node = children[node][letter]
-                if stem.endswith(END):
-                    longest[node] = max(longest[node], len(stem) - 1)
+                longest[node] = max(longest[node], len(stem.rstrip(END)))
             ends.add(node)
         alphabet = sorted({letter for stem in stems for letter in stem} | {END})
 
@@ -62,7 +65,7 @@ class StemMatcher:
             """Adds letters of a stem that the word lacks; keeps the fewest errors for each node."""
             found = dict(places)
             for node, wrong in places.items():
-                if wrong == 0 and node:
+                if wrong == 0:
                     for child in children[node].values():
                         if longest[child] >= FUZZY_FROM:
                             found[child] = min(found.get(child, 1), 1)
@@ -74,7 +77,7 @@ class StemMatcher:
                 if letter in children[node]:
                     child = children[node][letter]
                     found[child] = min(found.get(child, 2), wrong)
-                if wrong == 0 and node and letter != END:  # the first letter must be right
+                if wrong == 0 and letter != END:
                     if longest[node] >= FUZZY_FROM:
                         found[node] = min(found.get(node, 2), 1)
                     for child in children[node].values():
@@ -107,23 +110,61 @@ class StemMatcher:
 
     def match(self, vocabulary: pa.Array) -> np.ndarray:
         """Errors with which each word begins with a stem: 0, 1, or 2 for no match."""
+        errors, beginnings = self.beginnings(vocabulary)
+        for row, beginning in beginnings.items():
+            if beginning in self.ordinary:
+                errors[row] = 2
+        return errors
+
+    def beginnings(self, vocabulary: pa.Array) -> tuple[np.ndarray, dict[int, str]]:
+        """Errors of each word by spelling alone, and for those with one error the part, with the end mark, that is like a stem."""
         if not len(vocabulary):
-            return np.zeros(0, int)
+            return np.zeros(0, int), {}
         head = np.array(pc.utf8_slice_codeunits(vocabulary, 0, REACH).to_pylist(), f"U{REACH}")
         points = np.concatenate([head.view(np.uint32).reshape(len(head), REACH), np.zeros((len(head), 1), np.uint32)], axis=1)
         place = np.searchsorted(self.letters, points)
         known = self.letters[np.minimum(place, len(self.letters) - 1)] == points
         classes = np.where(known, place, len(self.letters))
-        state = np.full(len(head), 3, np.int32)
+        state, length = np.full(len(head), 3, np.int32), np.ones(len(head), int)
         for column in classes.T:
             state = self.table[state, column]
-        return self.errors[state]
+            length += state != 2
+        errors = self.errors[state]
+        return errors, {row: (str(head[row]) + END)[: length[row]] for row in np.flatnonzero(errors == 1).tolist()}
+
+
+def _spoken(texts: pa.Array, matcher: StemMatcher) -> tuple[np.ndarray, pa.Array]:
+    """Words in lower case, with boundaries as :func:`words` gives them.
+
+    Symbols separate words, unless a symbol between letters is the spelling
+    error with which the whole matches a stem and no part of it does alone.
+    """
+    starts, flat = words(pc.utf8_lower(pc.fill_null(texts, "")))
+    codes, written = coded(flat)
+    parts = pc.split_pattern(pc.utf8_trim_whitespace(pc.replace_substring_regex(written, rf"[^\pL\pN{QUOTES}]+", " ")), " ")
+    whole = pc.replace_substring_regex(written, r"^[^\pL\pN]+|[^\pL\pN]+$", "")
+    inside = np.flatnonzero(pc.match_substring_regex(whole, rf"^[\pL\pN]+([^\pL\pN\pZ{QUOTES}][\pL\pN]+)+$").to_numpy(zero_copy_only=False))
+    if len(inside):
+        tried = parts.take(pa.array(inside))
+        owner = np.repeat(np.arange(len(inside)), pc.list_value_length(tried).to_numpy(zero_copy_only=False))
+        alone = np.bincount(owner, matcher.match(pc.list_flatten(tried)) < 2, len(inside)) > 0
+        masked = inside[(matcher.match(whole.take(pa.array(inside))) < 2) & ~alone]
+        if len(masked):
+            place = np.arange(len(written))
+            place[masked] = len(written) + np.arange(len(masked))
+            marks = pc.replace_substring_regex(written.take(pa.array(masked)), rf"^[^\pL\pN{QUOTES}]+|[^\pL\pN{QUOTES}]+$", "")
+            parts = pa.concat_arrays([parts, pa.array([[w] for w in marks.to_pylist()], parts.type)]).take(pa.array(place))
+    said = parts.take(pa.array(codes))
+    flat = pc.list_flatten(said)
+    full = pc.greater(pc.binary_length(flat), 0)
+    before = np.append(0, np.cumsum(full.to_numpy(zero_copy_only=False), dtype=np.int64))
+    ends = np.append(0, np.cumsum(pc.list_value_length(said).to_numpy(zero_copy_only=False), dtype=np.int64))
+    return before[ends[starts]], flat.filter(full)
 
 
 def _features(texts: pa.Array, matcher: StemMatcher) -> np.ndarray:
     """Per text: open hits and quoted hits, as logarithms, and open hits per ten words."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), rf"[^\pL\pN{QUOTES}]+", " ")
-    starts, flat = words(plain)
+    starts, flat = _spoken(texts, matcher)
     codes, vocabulary = coded(flat)
     errors = matcher.match(pc.utf8_trim(vocabulary, QUOTES))[codes] if len(codes) else np.zeros(0, int)
     marks = pc.match_substring_regex(vocabulary, f"[{QUOTES}]").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
@@ -139,8 +180,8 @@ def _features(texts: pa.Array, matcher: StemMatcher) -> np.ndarray:
     return np.stack([np.log1p(open_), np.log1p(said), 10 * open_ / np.maximum(np.diff(starts), 10)], axis=1)
 
 
-def _stems(labelled: DataFrame, most: int) -> list[str]:
-    """Word beginnings that mark label 1 beyond chance, best first.
+def _word_uses(labelled: DataFrame) -> DataFrame:
+    """``word, toxic, other``: uses of each word in texts of label 1 and 0.
 
     A use counts once for each pair of neighbouring words, so copies of a text
     add nothing.
@@ -151,7 +192,30 @@ def _stems(labelled: DataFrame, most: int) -> list[str]:
         "label", "word", F.xxhash64(F.get("w", F.col("at") - 1), F.get("w", F.col("at") + 1)).alias("around")
     ).distinct()
     counts = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
-    counts = stored(counts, "word-uses")
+    return stored(counts, "word-uses")
+
+
+def _mostly_toxic(share: float) -> Column:
+    return F.col("toxic") > (0.5 + share / 2) * (F.col("toxic") + F.col("other"))
+
+
+def _ordinary(counts: DataFrame, matcher: StemMatcher) -> frozenset[str]:
+    """Beginnings like a misspelled stem that texts of label 0 use as well."""
+
+    @F.arrow_udf("string")
+    def close(words_: pa.Array) -> pa.Array:
+        found = matcher.beginnings(words_)[1]
+        return pa.array([found.get(row) for row in range(len(words_))], pa.string())
+
+    toxic, other = counts.agg(F.sum("toxic"), F.sum("other")).first()
+    if not toxic or not other:
+        return frozenset()
+    uses = counts.select(close("word").alias("beginning"), "toxic", "other").where("beginning is not null").groupBy("beginning").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    return frozenset(r["beginning"] for r in uses.where(~_mostly_toxic(toxic / (toxic + other))).select("beginning").collect())
+
+
+def _stems(counts: DataFrame, most: int) -> list[str]:
+    """Word beginnings that mark label 1 beyond chance, best first."""
     toxic, other = counts.agg(F.sum("toxic"), F.sum("other")).first()
     if not toxic or not other:
         return []
@@ -159,7 +223,7 @@ def _stems(labelled: DataFrame, most: int) -> list[str]:
     beginnings = counts.where(F.length("word") >= 3).select(F.explode(F.transform(lengths, lambda n: F.substring(F.concat("word", F.lit(END)), F.lit(1), n))).alias("stem"), "toxic", "other")
     sums_ = beginnings.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share = toxic / (toxic + other)
-    found = sums_.where((F.col("toxic") >= 6) & (F.col("toxic") > (0.5 + share / 2) * (F.col("toxic") + F.col("other")))).orderBy(F.desc("toxic"), "stem").limit(50_000).collect()
+    found = sums_.where((F.col("toxic") >= 6) & _mostly_toxic(share)).orderBy(F.desc("toxic"), "stem").limit(50_000).collect()
     toxic_uses = {row["stem"]: row["toxic"] for row in found}
     chosen: dict[str, float] = {}
     for row in sorted(found, key=lambda r: (len(r["stem"]), r["stem"])):
@@ -203,8 +267,10 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     rows = stored(sampled(rows, F.col("label"), F.col("text"), docs_per_label), "labelled")
-    stems = _stems(rows, most_stems)
+    counts = _word_uses(rows)
+    stems = _stems(counts, most_stems)
     matcher = StemMatcher.build(stems)
+    matcher = replace(matcher, ordinary=_ordinary(counts, matcher))
     seen = rows.select("label", _counted(F.col("text"), matcher).alias("x")).toPandas()
     y = seen["label"].to_numpy(float)
     weights = _fit(np.array(seen["x"].tolist()), y) if 0 < y.sum() < len(y) else np.array([0.0] * 3 + [-30.0])

@@ -275,10 +275,22 @@ def test_toxicity_held_out_misspelled_and_quoted(spark, rng):
     assert scores[0] > 0.7 and scores[1] > 0.5 and max(scores[2:]) < 0.3
 
 
+def test_symbols_for_letters_and_ordinary_words(spark, rng):
+    # Made-up insults stand for abusive words.
+    matcher = toxicity.StemMatcher.build(["snarkwit\0", "blorg"])
+    matcher = toxicity.replace(matcher, ordinary=frozenset(["bloog"]))
+    texts = ["you sn*rkwit!", "a (bl@rgs), b", "river/snarkwit/stone", "snarkwit-blorg", "bloog over", "stone-river it's", "s**rkwit", "", None]
+    starts, flat = toxicity._spoken(pa.array(texts), matcher)
+    found = [flat.to_pylist()[a:b] for a, b in zip(starts[:-1], starts[1:])]
+    assert found == [["you", "sn*rkwit"], ["a", "bl@rgs", "b"], ["river", "snarkwit", "stone"], ["snarkwit", "blorg"], ["bloog", "over"], ["stone", "river", "it", "s"], ["s", "rkwit"], [], []]
+    assert [row[0] > 0 for row in toxicity._features(pa.array(texts), matcher)] == [True] * 4 + [False] * 5
+
+
 def test_stem_matcher_allows_one_error():
     matcher = toxicity.StemMatcher.build(["monster\0", "grim\0", "foul"])
-    words = ["monster", "monstr", "monstter", "mopster", "mobsters", "onster", "monsters", "grim", "grimy", "grin", "foulest", "fool", ""]
-    assert matcher.match(pa.array(words)).tolist() == [0, 1, 1, 1, 2, 2, 1, 0, 2, 2, 0, 2, 2]
+    words = ["monster", "monstr", "monstter", "mopster", "mobsters", "onster", "monsters", "grim", "grimy", "grin", "foulest", "fool", "", "nonster"]
+    assert matcher.match(pa.array(words)).tolist() == [0, 1, 1, 1, 2, 1, 1, 0, 2, 2, 0, 2, 2, 1]
+    assert toxicity.StemMatcher.build(["idiot"]).match(pa.array(["idiotic", "idjotic", "xdiots", "idot", "riot"])).tolist() == [0, 1, 1, 1, 2]
 
 
 def test_empty_tables(spark):
