@@ -10,6 +10,7 @@ on labelled texts turns a document's counts into a score.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -214,7 +215,7 @@ def _ordinary(counts: DataFrame, matcher: StemMatcher) -> frozenset[str]:
     return frozenset(r["beginning"] for r in uses.where(~_mostly_toxic(toxic / (toxic + other))).select("beginning").collect())
 
 
-def _stems(counts: DataFrame, most: int) -> list[str]:
+def _stems(counts: DataFrame) -> list[str]:
     """Word beginnings that mark label 1 beyond chance, best first."""
     toxic, other = counts.agg(F.sum("toxic"), F.sum("other")).first()
     if not toxic or not other:
@@ -223,19 +224,22 @@ def _stems(counts: DataFrame, most: int) -> list[str]:
     beginnings = counts.where(F.length("word") >= 3).select(F.explode(F.transform(lengths, lambda n: F.substring(F.concat("word", F.lit(END)), F.lit(1), n))).alias("stem"), "toxic", "other")
     sums_ = beginnings.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share = toxic / (toxic + other)
-    found = sums_.where((F.col("toxic") >= 6) & _mostly_toxic(share)).orderBy(F.desc("toxic"), "stem").limit(50_000).collect()
+    found = sums_.where((F.col("toxic") >= 6) & _mostly_toxic(share)).collect()
     toxic_uses = {row["stem"]: row["toxic"] for row in found}
+    ordered = sorted(toxic_uses)
     chosen: dict[str, float] = {}
+    begun: set[str] = set()  # all beginnings of chosen stems
     for row in sorted(found, key=lambda r: (len(r["stem"]), r["stem"])):
         stem, rate = row["stem"], row["toxic"] / (row["toxic"] + row["other"])
         gain = (row["toxic"] + row["other"]) * (rate * math.log(rate / share) + ((1 - rate) * math.log((1 - rate) / (1 - share)) if rate < 1 else 0))
-        if gain > LEAST_GAIN and not any(stem.startswith(known) or known.startswith(stem) for known in chosen):
+        if gain > LEAST_GAIN and stem not in begun and not any(stem[:n] in chosen for n in range(1, len(stem))):
             # The longest stem that keeps nearly all of these uses says most about the word.
-            for longer in sorted((s for s in toxic_uses if s.startswith(stem)), key=len):
+            for longer in sorted(ordered[bisect_left(ordered, stem) : bisect_left(ordered, stem + chr(0x10FFFF))], key=len):
                 if longer.startswith(stem) and toxic_uses[longer] >= 0.9 * row["toxic"]:
                     stem = longer
             chosen[stem] = gain
-    return sorted(chosen, key=lambda s: (-chosen[s], s))[:most]
+            begun.update(stem[:n] for n in range(1, len(stem) + 1))
+    return sorted(chosen, key=lambda s: (-chosen[s], s))
 
 
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -259,7 +263,7 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", docs_per_label: int = 6000, most_stems: int = 150) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", docs_per_label: int = 6000) -> ToxicityModel:
     """Learn stems and weights from about ``docs_per_label`` texts of each label (0 or 1).
 
     Rows without text or label are left out. Only stems and each sampled text's
@@ -268,7 +272,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     rows = stored(sampled(rows, F.col("label"), F.col("text"), docs_per_label), "labelled")
     counts = _word_uses(rows)
-    stems = _stems(counts, most_stems)
+    stems = _stems(counts)
     matcher = StemMatcher.build(stems)
     matcher = replace(matcher, ordinary=_ordinary(counts, matcher))
     seen = rows.select("label", _counted(F.col("text"), matcher).alias("x")).toPandas()

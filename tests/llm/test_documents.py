@@ -275,6 +275,15 @@ def test_toxicity_held_out_misspelled_and_quoted(spark, rng):
     assert scores[0] > 0.7 and scores[1] > 0.5 and max(scores[2:]) < 0.3
 
 
+def test_toxicity_learns_every_marked_word(spark, rng, many_words):
+    # Made-up insults stand for abusive words.
+    insults = ["".join(w) for w in rng.choice(list("qrstuvwxyz"), (300, 6))]
+    rows = [(" ".join(f"{w} {insult}" for w in rng.choice(many_words, 12)), 1) for insult in insults]
+    rows += [(" ".join(rng.choice(many_words, 60)), 0) for _ in range(800)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert (model.matcher.match(pa.array(insults)) == 0).all()
+
+
 def test_symbols_for_letters_and_ordinary_words(spark, rng):
     # Made-up insults stand for abusive words.
     matcher = toxicity.StemMatcher.build(["snarkwit\0", "blorg"])
