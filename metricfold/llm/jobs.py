@@ -1,7 +1,7 @@
 """One function per job, each ``(spark, folder_of_tables) -> DataFrame``.
 
 Held-out rows, which no job learns from, are those whose CRC-32 of the id as
-text leaves 1 when divided by 3.
+text leaves 1 when divided by 3, or 0 when divided by 5 for the quality classifier.
 """
 
 from __future__ import annotations
@@ -9,22 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import language, line_templates, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
+from metricfold.llm import classifier, clustering, infill, language, line_templates, mixing, near_duplicates, packing, quality, secrets, toxicity, vector_search
 from metricfold.llm.workspace import sampled
 from metricfold.tables import read_table
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
+def held_out(doc_id: str = "doc_id", folds: int = 3, fold: int = 1) -> Column:
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """``text`` and ``label`` of about ``rows`` documents of each label.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, each: bool = True) -> DataFrame:
+    """``text`` and ``label`` of about ``rows`` documents of each label, or of all labels in their own shares.
 
     Labels are sampled before the join, so a table of bounded size is sent to the
     documents and their texts stay in place.
     """
-    picked = sampled(labels.where(F.col(label).isNotNull()), F.col(label), F.col("doc_id"), rows).select("doc_id", label)
+    picked = sampled(labels.where(F.col(label).isNotNull()), F.col(label) if each else F.lit(0), F.col("doc_id"), rows).select("doc_id", label)
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", label)
 
 
@@ -84,3 +84,27 @@ def document_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     cleaned = line_templates.drop_recurring_lines(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "dropped_lines", "text")
+
+
+def document_infill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rewritten for fill-in-the-middle training, and digests of the output and of the text read back from it."""
+    rewritten = infill.fill_in_middle(read_table(spark, sf_dir, "documents"))
+    digests = [F.sha2(text, 256).alias(name) for name, text in (("output_sha256", F.col("output")), ("restored_sha256", infill.restored(F.col("output"), F.col("form"))))]
+    return rewritten.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of documents that are not held out."""
+    docs, out = read_table(spark, sf_dir, "documents"), held_out(folds=5, fold=0)
+    model = classifier.learn_quality(labelled_texts(docs, read_table(spark, sf_dir, "labels").where(~out), "quality", 12_000, each=False))
+    scored = docs.select("doc_id", out.alias("held_out"), classifier.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the distances summed over its cluster and over all, and its centroid's digest."""
+    found, centroids = clustering.cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    sums = {r["cluster"]: r["sum(distance)"] for r in found.groupBy("cluster").sum("distance").collect()}  # a row per cluster
+    rows = [(i, sums[i], sum(sums.values()), ",".join(map(str, c))) for i, c in enumerate(centroids.tolist()) if i in sums]
+    inertia = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid string")
+    return found.join(F.broadcast(inertia), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
