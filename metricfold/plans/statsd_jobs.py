@@ -7,6 +7,8 @@ session's shared work folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +45,9 @@ def samples(spark: SparkSession, root: str, datadog_tags: bool = False) -> DataF
     return statsd.statsd_samples(landed_lines(spark, root), datadog_tags).dropDuplicates(SAMPLE_KEY)
 
 
-def rejects(spark: SparkSession, root: str) -> DataFrame:
+def rejects(spark: SparkSession, root: str, datadog_tags: bool = False) -> DataFrame:
     """Rejected lines or line tails of the de-duplicated lines."""
-    return statsd.statsd_rejects(landed_lines(spark, root)).dropDuplicates(LINE_KEY)
+    return statsd.statsd_rejects(landed_lines(spark, root), datadog_tags).dropDuplicates(LINE_KEY)
 
 
 def statsd_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -135,8 +137,11 @@ def statsd_idle_expiry(spark: SparkSession, root: str) -> DataFrame:
     return statsd_agg.statsd_idle_expiry(samples(spark, root))
 
 
-def statsd_cumulative(spark: SparkSession, root: str, interval: int = 5) -> DataFrame:
-    return statsd_agg.statsd_cumulative(samples(spark, root), interval)
+def statsd_cumulative(
+    spark: SparkSession, root: str, interval: int = 3600, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Carried state of every key at every flush; the output has a row per key and flush, so pick a coarse interval or a range."""
+    return statsd_agg.statsd_cumulative(samples(spark, root), interval, start, end)
 
 
 def statsd_template_flush(spark: SparkSession, root: str, templates=DEFAULT_TEMPLATES, ps=statsd_agg.DEFAULT_PERCENTILES) -> DataFrame:
@@ -145,7 +150,7 @@ def statsd_template_flush(spark: SparkSession, root: str, templates=DEFAULT_TEMP
     Buckets that a template maps to fields of one measurement become one point.
     Rejected lines and the points are written as tables.
     """
-    replace_table(rejects(spark, root), job_dir(spark, root, "statsd", "template_rejects"))
+    replace_table(rejects(spark, root, True), job_dir(spark, root, "statsd", "template_rejects"))
     parsed = statsd.statsd_samples(landed_lines(spark, root), True, tuple(templates)).dropDuplicates(SAMPLE_KEY)
     points = statsd_agg.field_points(parsed.where(F.col("metric_type") != "distribution"), ps)
     return replace_table(points, job_dir(spark, root, "statsd", "template_points"))

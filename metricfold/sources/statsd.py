@@ -189,13 +189,14 @@ def statsd_samples(lines: DataFrame, datadog_tags: bool = False, templates: tupl
     )
 
 
-def statsd_rejects(lines: DataFrame) -> DataFrame:
+def statsd_rejects(lines: DataFrame, datadog_tags: bool = False) -> DataFrame:
     """Lines with an invalid group, or with no valid group at all, and why.
 
     ``first_bad_group`` is the 0-based position of the first invalid group (0
-    when the line has no colon); ``raw`` is the line exactly as received.
+    when the line has no colon); ``raw`` is the line exactly as received. Judge
+    lines with the same ``datadog_tags`` as the samples that are kept.
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, datadog_tags)
     return parsed.where(F.col("first_bad").isNotNull()).select(
         "packet_id",
         "line_no",
