@@ -42,6 +42,12 @@ def has_value() -> Column:
     return F.col("value_d").isNotNull() | F.col("value_l").isNotNull() | F.col("value_s").isNotNull() | F.col("value_b").isNotNull()
 
 
+def number() -> Column:
+    """The point's value as a double where its kind is a number; NULL for text and booleans."""
+    kind = F.col("kind")
+    return F.when(kind == "double", F.col("value_d")).when(kind == "long", F.col("value_l").cast("double")).when(kind == "unsigned", F.col("value_s").try_cast("double"))
+
+
 def infer_schema(points: DataFrame) -> DataFrame:
     """Per (db, measurement), each tag key and field with its kind, byte length and first payload.
 
