@@ -7,7 +7,7 @@ leaves the same table as one clean run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -46,3 +46,15 @@ def rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
     at a time.
     """
     return df.hint("rebalance", *by).sortWithinPartitions(*by)
+
+
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The greatest n of the finished folders ``<path>/version=<n>``; None without any.
+
+    Spark marks a folder as its last step, so a table written this way is seen
+    whole or not at all. A job that changes several tables writes them first and
+    then such a table that names their new parts: they take effect together.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found or []), default=None)
