@@ -30,15 +30,6 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return g.select("group_id", "topic", "vgroup", F.col("_c.committed_offset").alias("committed"))
 
 
-def resume_messages(feed: DataFrame, commits: DataFrame) -> DataFrame:
-    """Messages each group receives again on resume: offsets at or after its committed offset."""
-    c = latest_commits(commits)
-    m = distinct_messages(feed).select("topic", "vgroup", "offset")
-    return c.join(m, ["topic", "vgroup"]).where(F.col("offset") >= F.col("committed")).select(
-        "group_id", "topic", "vgroup", "offset"
-    )
-
-
 def offsets_report(feed: DataFrame, commits: DataFrame) -> DataFrame:
     bounds = feed.groupBy("topic", "vgroup").agg(
         F.min("offset").alias("begin"), (F.max("offset") + 1).alias("end")
@@ -106,6 +97,32 @@ def snapshot(feed: DataFrame, at, topic: str = DEFAULT_TOPIC) -> DataFrame:
 REPLICA_COLUMNS = ["table_name", "ts_ns", "current", "voltage", "phase", "location", "groupid"]
 
 
+def latest_rows(messages: DataFrame) -> DataFrame:
+    """The last data message of each (table_name, ts_ns): its order ``o``, point ``p`` and tags ``t``."""
+    data = messages.where(F.col("kind") == "data")
+    return newest_rows(data.select("table_name", F.col("point.ts_ns").alias("ts_ns"), _order().alias("o"), F.col("point").alias("p"), F.col("tags").alias("t")))
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Of the rows of :func:`latest_rows`, possibly of several parts of a feed, the newest of each key."""
+    last = rows.groupBy("table_name", "ts_ns").agg(F.max(F.struct("o", "p", "t")).alias("_m"))
+    return last.select("table_name", "ts_ns", "_m.*")
+
+
+def latest_drops(messages: DataFrame) -> DataFrame:
+    """When each dropped table was last dropped."""
+    drops = messages.where((F.col("kind") == "meta") & (F.col("meta.action") == "drop"))
+    return drops.groupBy("table_name").agg(F.max(_order()).alias("dropped"))
+
+
+def without_dropped(rows: DataFrame, drops: DataFrame) -> DataFrame:
+    """The target's rows: those applied after the last drop of their table."""
+    kept = rows.join(drops, "table_name", "left").where(F.col("dropped").isNull() | (F.col("o") > F.col("dropped")))
+    return kept.select(
+        "table_name", "ts_ns", "p.current", "p.voltage", "p.phase", "t.location", "t.groupid",
+    )
+
+
 def apply_changes(messages: DataFrame) -> DataFrame:
     """The target table after applying data and drop events in (written_at, vgroup, offset) order.
 
@@ -114,16 +131,4 @@ def apply_changes(messages: DataFrame) -> DataFrame:
     aggregates keyed by table and time, so the whole feed is never sorted in
     one place, and applying the same messages twice gives the same target.
     """
-    data = messages.where(F.col("kind") == "data")
-    last = data.groupBy("table_name", F.col("point.ts_ns").alias("ts_ns")).agg(
-        F.max(F.struct(_order().alias("o"), F.col("point").alias("p"), F.col("tags").alias("t"))).alias("_m")
-    )
-    drops = messages.where((F.col("kind") == "meta") & (F.col("meta.action") == "drop")).groupBy("table_name").agg(
-        F.max(_order()).alias("_dropped")
-    )
-    rows = last.join(drops, "table_name", "left").where(F.col("_dropped").isNull() | (F.col("_m.o") > F.col("_dropped")))
-    return rows.select(
-        "table_name", "ts_ns",
-        F.col("_m.p.current").alias("current"), F.col("_m.p.voltage").alias("voltage"), F.col("_m.p.phase").alias("phase"),
-        F.col("_m.t.location").alias("location"), F.col("_m.t.groupid").alias("groupid"),
-    )
+    return without_dropped(latest_rows(messages), latest_drops(messages))

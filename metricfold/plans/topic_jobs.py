@@ -37,7 +37,8 @@ def topic_meta_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_resume(spark: SparkSession, root: str) -> DataFrame:
-    return fd.resume_messages(_feed(spark, root), read_table(spark, root, "consumer_commits"))
+    """Every message that each consumer group gets when it goes on from its last commit."""
+    return feed_stream.resume_groups(spark, root)
 
 
 def topic_seek(spark: SparkSession, root: str, offsets: dict[int, int] | None = None,
