@@ -36,7 +36,7 @@ def metric_to_measurement(m: Column) -> Column:
     return F.regexp_replace(m, r"\.", "_")
 
 
-def _telnet_rows(payloads: DataFrame) -> DataFrame:
+def telnet_rows(payloads: DataFrame) -> DataFrame:
     lines = body_lines(payloads.where(F.col("protocol") == 2))
     words = F.split(F.col("raw"), " ", -1)
     df = lines.select(
@@ -71,14 +71,14 @@ def _telnet_rows(payloads: DataFrame) -> DataFrame:
 
 def telnet_points(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One point per accepted ``put metric timestamp value k=v...`` line of protocol-2 payloads."""
-    rows = _telnet_rows(payloads).where(F.col("reason").isNull())
+    rows = telnet_rows(payloads).where(F.col("reason").isNull())
     return rows.select(
         "payload_id", F.col("pos").cast("int").alias("pos"), "db", "measurement", "tags", "ts_ns", "value", *extra
     )
 
 
 def telnet_rejects(payloads: DataFrame) -> DataFrame:
-    rows = _telnet_rows(payloads).where(F.col("reason").isNotNull() & (F.col("reason") != "skip"))
+    rows = telnet_rows(payloads).where(F.col("reason").isNotNull() & (F.col("reason") != "skip"))
     return rows.select("payload_id", F.col("pos").cast("int").alias("pos"), F.col("text").alias("raw"), "reason")
 
 
