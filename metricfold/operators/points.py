@@ -75,13 +75,36 @@ def infer_schema(points: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that every wide table has.
+ROW_COLUMNS = ("db", "series_id", "ts", "ts_ns")
+
+
+def column_names(fields: list[str], tags: list[str]) -> list[str]:
+    """Names for a wide table's field and tag columns that differ whatever their case.
+
+    A name that is taken, by ROW_COLUMNS or an earlier column, gets ``_field`` or
+    ``_tag`` appended, and a number if that is taken too.
+    """
+    taken, names = {c.lower() for c in ROW_COLUMNS}, []
+    for name, kind in [*((f, "field") for f in fields), *((t, "tag") for t in tags)]:
+        free = name
+        for n in range(len(taken) + 1):
+            if free.lower() not in taken:
+                break
+            free = f"{name}_{kind}{n or ''}"
+        taken.add(free.lower())
+        names.append(free)
+    return names
+
+
 def wide_table(points: DataFrame, schema_rows: list, tag_keys: list[str]) -> DataFrame:
     """One row per (db, series_id, ts_ns): a typed column per field and a column per tag.
 
     ``schema_rows`` are (column, kind) pairs of the measurement's fields, a
     list as long as its schema (not its data). A value of another kind than
     its column's is ignored; per field the last write by (payload_id, pos)
-    wins and an absent field keeps the earlier value.
+    wins and an absent field keeps the earlier value. Fields and tags may have any
+    name; :func:`column_names` says how clashes are named.
     """
     p = with_series(points)
     order = F.struct("payload_id", "pos")
@@ -89,11 +112,11 @@ def wide_table(points: DataFrame, schema_rows: list, tag_keys: list[str]) -> Dat
     for name, kind in schema_rows:
         src = KIND_COLUMN[kind]
         ok = (F.col("field") == name) & (F.col("kind") == kind) & F.col(src).isNotNull()
-        aggs.append(F.max_by(F.col(src), F.when(ok, order)).cast(KIND_TYPE[kind]).alias(name))
+        aggs.append(F.max_by(F.col(src), F.when(ok, order)).cast(KIND_TYPE[kind]))
     for k in tag_keys:
-        aggs.append(F.first(F.try_element_at(F.col("tags"), F.lit(k)), ignorenulls=True).alias(k))
-    g = p.groupBy("db", "series_id", "ts_ns").agg(*aggs)
+        aggs.append(F.first(F.try_element_at(F.col("tags"), F.lit(k)), ignorenulls=True))
+    g = p.groupBy("db", "series_id", "ts_ns").agg(F.count("*").alias("_rows"), *[a.alias(f"_c{i}") for i, a in enumerate(aggs)])
+    names = column_names([n for n, _ in schema_rows], tag_keys)
     return g.select(
-        "db", "series_id", ns_to_timestamp(F.col("ts_ns")).alias("ts"),
-        "ts_ns", *[n for n, _ in schema_rows], *tag_keys,
+        "db", "series_id", ns_to_timestamp(F.col("ts_ns")).alias("ts"), "ts_ns", *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names)],
     )

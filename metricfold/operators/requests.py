@@ -98,12 +98,14 @@ def windowed_rollup(requests: DataFrame, group: list[str], interval: int = 15) -
     finished = r.where(F.col("_fin").isNotNull()).groupBy(F.col("_fin").alias("window_end"), *group).agg(
         F.count(F.lit(1)).alias("_done")
     )
-    ev = started.join(finished, ["window_end", *group], "full_outer").na.fill(0, ["total", "_done"])
+    # Summed rather than joined, as requests without SQL text have a null in the group.
+    counts = ["total", "success", "fail", "_done"]
+    ev = started.unionByName(finished, allowMissingColumns=True).groupBy("window_end", *group).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
     run = Window.partitionBy(*group).orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.select("*", (F.sum("total").over(run) - F.sum("_done").over(run)).alias("in_flight"))
     return ev.where(F.col("total") > 0).select(
-        "window_end", *group, "total",
-        F.coalesce("success", F.lit(0)).cast("bigint").alias("success"),
-        F.coalesce("fail", F.lit(0)).cast("bigint").alias("fail"),
+        "window_end", *group, "total", "success", "fail",
         F.col("in_flight").cast("bigint").alias("in_flight"),
     )

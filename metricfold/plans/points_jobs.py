@@ -134,7 +134,8 @@ def series_shard(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
 
 
 def series_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the meters table with tag groupid = '3' and current > 10, ordered by time."""
+    """Rows of the meters table with tag groupid = '3' and current > 10, ordered by time; none where it lacks one of these."""
     t = measurement_table(spark, root, "meters")
+    lacking = {c: F.lit(None).cast(kind) for c, kind in (("groupid", "string"), ("current", "double"), ("location", "string")) if c not in t.columns}
     cond = (F.col("groupid") == F.lit("3")) & (F.col("current") > 10)
-    return t.where(F.coalesce(cond, F.lit(False))).select("db", "series_id", "ts_ns", "location", "current").orderBy("ts_ns")
+    return t.withColumns(lacking).where(F.coalesce(cond, F.lit(False))).select("db", "series_id", "ts_ns", "location", "current").orderBy("ts_ns")
