@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricfold.llm.workspace import folded
+
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -90,7 +92,7 @@ def format_chats(
     return parts.select(
         F.col("id").alias(conv_id), "valid", "segments",
         F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"),
-        F.aggregate("segments", start, step, lambda at: at["spans"]).alias("loss_spans"),
+        folded(F.col("segments"), start, step, "spans").alias("loss_spans"),
     )
 
 

@@ -31,7 +31,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, ea
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled documents that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
-    model = language.learn_languages(docs.where(~held_out()))
+    model = language.learn_languages(docs.where(~held_out()), doc_id="doc_id")
     found = docs.select("doc_id", held_out().alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.coverage")
 

@@ -84,15 +84,16 @@ def _slots(codes: np.ndarray, factor: int, bits: int) -> np.ndarray:
 
 
 def learn_languages(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 1500, grams_per_language: int = 12_000, bits: int = 18
+    labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str | None = None, docs_per_language: int = 1500, grams_per_language: int = 12_000, bits: int = 18
 ) -> LanguageFilter:
     """Build the filter from labelled texts.
 
-    Rows without text or language are left out. At most about
-    ``docs_per_language`` texts of a language are read, and its
-    ``grams_per_language`` most frequent n-grams reach the driver.
+    Rows without text or language are left out. About ``docs_per_language`` texts
+    of a language are read, picked by ``doc_id``, so that copies of a text are
+    picked like any other texts; without that column by their text. A language's ``grams_per_language`` most frequent n-grams
+    reach the driver.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(doc_id or text).alias("id"))
 
     def count(batches):
         for batch in batches:
@@ -105,7 +106,7 @@ def learn_languages(
                     values, counts = np.unique(np.concatenate(own), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([language] * len(values), pa.string()), pa.array(values.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["lang", "gram", "n"])
 
-    totals = sampled(rows, F.col("lang"), F.col("text"), docs_per_language).mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    totals = sampled(rows, F.col("lang"), F.col("id"), docs_per_language).drop("id").mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = totals.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))).where(F.col("place") <= grams_per_language)
     grams = best.select("lang", "gram").toPandas()
     return LanguageFilter.build({k: v.to_numpy(np.uint64) for k, v in grams.groupby("lang")["gram"]}, bits)

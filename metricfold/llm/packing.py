@@ -11,9 +11,11 @@ they fit. Pieces are then matched to the plan by their rank within their length.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import os
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from metricfold.llm.arrow_text import text_blocks
 from metricfold.llm.workspace import stored
@@ -33,10 +36,11 @@ RANKED_TOGETHER = 2000
 
 @dataclass(frozen=True)
 class Ranks:
-    """The lines of a rank file (token in base64, id), and the ids of ``added`` tokens, which are found in texts before anything is merged."""
+    """The lines of a rank file (token in base64, id), the ids of ``added`` tokens, which are found in texts before anything is merged, and the ``whole`` vocabulary as JSON."""
 
     lines: bytes
     added: dict[str, int]
+    whole: str
 
 
 def load_tokenizer(ranks: Ranks) -> tiktoken.Encoding:
@@ -45,6 +49,24 @@ def load_tokenizer(ranks: Ranks) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens=ranks.added)
 
 
+def token_encoder(ranks: Ranks) -> Callable[[str], np.ndarray]:
+    """A function from text to token ids.
+
+    The fast tokenizer gives up on white space of a million characters or so in a
+    row. Such a text is encoded by a slower one with the same vocabulary.
+    """
+    fast = load_tokenizer(ranks)
+    slow = functools.cache(lambda: Tokenizer.from_str(ranks.whole))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(slow().encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
 def fullest(counts: dict[int, int], room: int) -> list[int]:
     """Lengths, longest first, whose sum is the largest possible within ``room``.
 
@@ -95,13 +117,13 @@ def token_pieces(docs: DataFrame, ranks: Ranks, doc_id: str, text: str, capacity
     """
 
     def cut(batches):
-        tokenizer = load_tokenizer(ranks)
+        encode = token_encoder(ranks)
         for batch in batches:
             for first, rows in text_blocks(batch.column("text")):
                 block = batch.slice(first, rows)
                 owner, piece, start, length, crc, kept = [], [], [], [], [], []
                 for row, value in enumerate(block.column("text").to_pylist()):
-                    ids = np.append(tokenizer.encode_to_numpy(value or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(value or ""), end_id).astype("<u4")
                     ends = np.arange(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     for n, end in enumerate(ends.tolist()):
                         begin = max(0, ends[n - 1]) if n else 0
@@ -169,5 +191,6 @@ def pack(
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k") -> Ranks:
     """The vocabulary's rank file and the added tokens of its JSON file from ``folder``, which defaults to ``$TOKENIZER_DIR``; read on the driver."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as whole:
-        return Ranks(ranks.read(), {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]})
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as file:
+        whole = file.read()
+        return Ranks(ranks.read(), {token["content"]: token["id"] for token in json.loads(whole)["added_tokens"]}, whole)

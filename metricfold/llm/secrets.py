@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricfold.llm.workspace import stored
+from metricfold.llm.workspace import folded, stored
 
 SPAN = "array<struct<start:int,place:int,kind:string,end:int>>"
 
@@ -62,10 +62,20 @@ def spans(text: Column, pattern: Pattern, place: int) -> Column:
 
     pairs = F.zip_with(between, matches, lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
     none = F.array().cast(SPAN)
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("next"), none.alias("spans")), step, lambda at: at["spans"])
+    found = folded(pairs, F.struct(F.lit(0).alias("next"), none.alias("spans")), step, "spans")
     return F.when(text.rlike(pattern.regex), found).otherwise(none)
 
 
+def _not_covered(parts: DataFrame, key: list[str]) -> DataFrame:
+    """The spans that count by themselves, and the weak candidates that overlap none of them."""
+    order = Window.partitionBy(*key).orderBy("start", "place", "end")
+    alone = F.col("place") < len(ALONE)
+    behind = F.max(F.when(alone, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    ahead = F.min(F.when(alone, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    free = F.coalesce(behind <= F.col("start"), F.lit(True)) & F.coalesce(ahead >= F.col("end"), F.lit(True))
+    return parts.withColumn("free", free).where(alone | F.col("free")).drop("free")
+
+
 def _in_scope(parts: DataFrame, key: list[str], scope: int) -> DataFrame:
     """The weak candidates with their complements within ``scope`` characters.
 
@@ -97,7 +107,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
 
     Both are arrays of (start, place, kind, end), sorted: the spans that count by
     themselves, and all spans with the linked parts. A null text is empty and has
-    none. Repeated rows have the same spans each.
+    none. Repeated rows have the same spans each. The work on a text grows about in
+    proportion to its length and its matches, however many.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(
@@ -107,14 +118,9 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
         F.concat(*(spans(body, p, i + len(ALONE)) for i, p in enumerate(PARTS))).alias("weak"),
     )
     found = stored(found, "spans")
-    overlapped = F.exists("alone", lambda a: (a["start"] < F.col("part.end")) & (F.col("part.start") < a["end"]))
-    parts = (
-        found.where(F.size("weak") > 0)
-        .select("id", "text_key", "alone", F.explode(F.concat("alone", "weak")).alias("part"))
-        .where((F.col("part.place") < len(ALONE)) | ~overlapped)
-        .select("id", "text_key", "part.*")
-        .distinct()
-        .withColumn("role", F.when(F.col("kind").isin("identifier", "endpoint"), F.col("kind")).when(F.col("kind") == "access", F.lit("identifier")).otherwise(F.lit("secret")))
+    parts = found.where(F.size("weak") > 0).select("id", "text_key", F.explode(F.concat("alone", "weak")).alias("part")).select("id", "text_key", "part.*").distinct()
+    parts = _not_covered(parts, ["id", "text_key"]).withColumn(
+        "role", F.when(F.col("kind").isin("identifier", "endpoint"), F.col("kind")).when(F.col("kind") == "access", F.lit("identifier")).otherwise(F.lit("secret"))
     )
     linked = _in_scope(parts, ["id", "text_key"], scope).groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "place", "kind", "end")).alias("linked"))
     joined = found.alias("f").join(linked.alias("l"), F.col("f.id").eqNullSafe(F.col("l.id")) & (F.col("f.text_key") == F.col("l.text_key")), "left")

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from metricfold.llm.arrow_text import coded, in_blocks, sums, words
 from metricfold.llm.workspace import sampled, stored
 
-#: Letters of a word that are looked at, and the mark that ends a word.
-REACH, END = 14, "\x00"
+#: Most letters of a learned stem, and the mark that ends a word.
+LONGEST_STEM, END = 40, "\x00"
 #: Stems of so many letters or more also match with one spelling error, which counts as a part of a hit.
 FUZZY_FROM, MISSPELLED = 5, 0.7
 #: A hit is quoted if quotation marks stand within so many words on both sides.
@@ -44,6 +44,7 @@ class StemMatcher:
     letters: np.ndarray
     table: np.ndarray
     errors: np.ndarray
+    longest: int
     ordinary: frozenset[str] = frozenset()
 
     @staticmethod
@@ -107,7 +108,7 @@ class StemMatcher:
         errors = np.full(len(states), 2)
         errors[1], errors[2] = 0, 1
         letters = np.array([ord(letter) for letter in alphabet], np.uint32)
-        return StemMatcher(letters, np.array(rows, np.int32), errors)
+        return StemMatcher(letters, np.array(rows, np.int32), errors, longest[0])
 
     def match(self, vocabulary: pa.Array) -> np.ndarray:
         """Errors with which each word begins with a stem: 0, 1, or 2 for no match."""
@@ -121,8 +122,10 @@ class StemMatcher:
         """Errors of each word by spelling alone, and for those with one error the part, with the end mark, that is like a stem."""
         if not len(vocabulary):
             return np.zeros(0, int), {}
-        head = np.array(pc.utf8_slice_codeunits(vocabulary, 0, REACH).to_pylist(), f"U{REACH}")
-        points = np.concatenate([head.view(np.uint32).reshape(len(head), REACH), np.zeros((len(head), 1), np.uint32)], axis=1)
+        # Letters beyond the longest stem, an added one and the end mark can't change the state any more.
+        reach = self.longest + 2
+        head = np.array(pc.utf8_slice_codeunits(vocabulary, 0, reach).to_pylist(), f"U{reach}")
+        points = np.concatenate([head.view(np.uint32).reshape(len(head), reach), np.zeros((len(head), 1), np.uint32)], axis=1)
         place = np.searchsorted(self.letters, points)
         known = self.letters[np.minimum(place, len(self.letters) - 1)] == points
         classes = np.where(known, place, len(self.letters))
@@ -220,7 +223,7 @@ def _stems(counts: DataFrame) -> list[str]:
     toxic, other = counts.agg(F.sum("toxic"), F.sum("other")).first()
     if not toxic or not other:
         return []
-    lengths = F.sequence(F.lit(3), F.least(F.length("word"), F.lit(REACH - 1)) + 1)
+    lengths = F.sequence(F.lit(3), F.least(F.length("word"), F.lit(LONGEST_STEM)) + 1)
     beginnings = counts.where(F.length("word") >= 3).select(F.explode(F.transform(lengths, lambda n: F.substring(F.concat("word", F.lit(END)), F.lit(1), n))).alias("stem"), "toxic", "other")
     sums_ = beginnings.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share = toxic / (toxic + other)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,25 @@ def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def folded(items: Column, start: Column, step: Callable[[Column, Column], Column], listed: str, block: int = 256) -> Column:
+    """``F.aggregate`` for a state whose array field ``listed`` grows with the items.
+
+    Appending copies the array, so items are folded in blocks with arrays of their
+    own, and only finished blocks are appended to the whole: long arrays cost little
+    more than in proportion to their length. ``step`` must only append to the array.
+    """
+
+    def blocks(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), F.lit(block)), lambda at: F.slice(whole, at + 1, block))
+
+    def whole_block(state: Column, part: Column) -> Column:
+        own = F.aggregate(part, state.withField(listed, F.slice(state[listed], 1, 0)), step)
+        return own.withField(listed, F.concat(state[listed], own[listed]))
+
+    # An array of one element binds ``items`` to a name, so that it is computed once.
+    return F.transform(F.array(items), lambda whole: F.aggregate(blocks(whole), start, whole_block)[listed])[0]
+
+
 def sampled(df: DataFrame, group: Column, key: Column, rows: int) -> DataFrame:
     """About ``rows`` rows of each group, picked by a hash of ``key``; all rows of smaller groups.
 
