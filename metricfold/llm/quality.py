@@ -28,6 +28,9 @@ _SHOUT = _BYTES == ord("!")
 #: Per line: a constant, then the shares of symbols, capitals, digits and exclamation marks among characters, of words in
 #: repeated windows, of words that equal the one before, and whether the line is an earlier one again or has under four words.
 LINE_FEATURES = 9
+#: Neighbouring lines that the model learns from together, and the penalty on its moves between labels. The latter is strong:
+#: as documents are mostly of one kind, lines would else hardly ever differ from their neighbours.
+RUN, MOVE_PENALTY = 30, 0.2
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -131,6 +134,7 @@ def fit_lines(lines: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps:
     pairs = there[1:]
     seen_moves = np.array([[(pairs & (y[:-1] == a) & (y[1:] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
     theta = np.zeros(lines.shape[1] + 4)
+    penalties = np.append(np.full(lines.shape[1], penalty), np.full(4, MOVE_PENALTY))
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for n in range(1, steps + 1):
         weights, moves = theta[:-4], theta[-4:].reshape(2, 2)
@@ -147,17 +151,50 @@ def fit_lines(lines: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps:
         chance = np.exp(np.minimum(ahead[..., 1] + behind[..., 1] - whole, 0)) * there
         joint = ahead[:-1, :, :, None] + moves + (local[1:] + behind[1:])[:, :, None, :] - whole[None, :, None, None]
         expected = (np.exp(np.minimum(joint, 0)) * pairs[..., None, None]).sum(axis=(0, 1))
-        slope = np.concatenate([np.einsum("tn,tnf->f", (y - chance) * there, x), (seen_moves - expected).ravel()]) / max(len(lines), 1) - penalty * theta
+        slope = np.concatenate([np.einsum("tn,tnf->f", (y - chance) * there, x), (seen_moves - expected).ravel()]) / max(len(lines), 1) - penalties * theta
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         theta = theta + rate * (mean / (1 - 0.9**n)) / (np.sqrt(spread / (1 - 0.99**n)) + 1e-8)
     return LineModel(theta[:-4], theta[-4:].reshape(2, 2))
 
 
-def learn_lines(labelled: DataFrame, text: str = "text", good: str = "quality", docs_per_label: int = 1500, lines_per_doc: int = 60) -> LineModel:
-    """Learn from documents labelled good (1) or bad (0), whose label their lines take.
+def fit_documents(lines: np.ndarray, sizes: np.ndarray, bad: np.ndarray, turns: int = 2) -> LineModel:
+    """Learn from documents of ``sizes`` lines each of which only the whole is known to be good or ``bad``.
 
-    About ``docs_per_label`` documents of each label and their first
-    ``lines_per_doc`` lines are used. Without both labels every line is content.
+    The labels of lines are hidden. They start as their document's; then the fitted
+    model labels them anew, with the constraint that at least half of the lines, those
+    that fit it best, keep their document's label; and the model is fitted again.
+    """
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(len(lines)) - first[document]
+    bounds = np.append(np.flatnonzero(place % RUN == 0), len(lines))
+    own = bad[document].astype(int)
+    labels = own
+    for turn in range(turns):
+        model = fit_lines(lines, bounds, labels)
+        if turn < turns - 1:
+            order = np.lexsort((np.where(own == 1, -1, 1) * (lines @ model.weights), document))
+            rank = np.empty(len(lines), int)
+            rank[order] = place
+            labels = np.where(rank < (sizes[document] + 1) // 2, own, model.decode(lines, bounds))
+    return model
+
+
+def _runs(count: int, most: int) -> np.ndarray:
+    """The lines of a document to learn from: all, or runs with about ``most`` lines picked by hash over the whole document."""
+    starts = np.arange(0, count, RUN)
+    if count > most:
+        starts = np.sort(starts[np.argsort(scrambled(starts + count))[: max(1, most // RUN)]])
+    lines = (starts[:, None] + np.arange(RUN)).ravel()
+    return lines[lines < count]
+
+
+def learn_lines(labelled: DataFrame, text: str = "text", good: str = "quality", docs_per_label: int = 1500, lines_per_doc: int = 240) -> LineModel:
+    """Learn from documents labelled good (1) or bad (0); see :func:`fit_documents`.
+
+    About ``docs_per_label`` documents of each label are used, and of those with
+    more than ``lines_per_doc`` lines runs from all over the document. Without both
+    labels every line is content.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(good).isin(0, 1)).select(F.col(text).alias("text"), F.col(good).cast("int").alias("good"))
     kind = pa.list_(pa.float64())
@@ -166,7 +203,7 @@ def learn_lines(labelled: DataFrame, text: str = "text", good: str = "quality",
     def features(texts: pa.Array) -> pa.Array:
         def work(block: pa.Array) -> pa.Array:
             found = measure(block)
-            return pa.array([found.lines[a : min(b, a + lines_per_doc)].ravel() for a, b in zip(found.bounds[:-1], found.bounds[1:])], kind)
+            return pa.array([found.lines[a + _runs(b - a, lines_per_doc)].ravel() for a, b in zip(found.bounds[:-1], found.bounds[1:])], kind)
 
         return in_blocks(work, texts, kind)
 
@@ -175,8 +212,7 @@ def learn_lines(labelled: DataFrame, text: str = "text", good: str = "quality",
     if seen["good"].nunique() < 2:
         return LineModel(np.array([-1.0] + [0.0] * (LINE_FEATURES - 1)), np.zeros((2, 2)))
     sizes = seen["x"].map(len).to_numpy() // LINE_FEATURES
-    lines = np.concatenate(seen["x"].to_list()).reshape(-1, LINE_FEATURES)
-    return fit_lines(lines, np.concatenate([[0], np.cumsum(sizes)]), np.repeat(1 - seen["good"].to_numpy(), sizes))
+    return fit_documents(np.concatenate(seen["x"].to_list()).reshape(-1, LINE_FEATURES), sizes, seen["good"].to_numpy() == 0)
 
 
 def quality(text: Column, model: LineModel, least_words: int = 50, most_repeated: int = 50, content: float = 0.5) -> Column:

@@ -145,6 +145,51 @@ def test_quality_learns_junk_lines(spark, rng):
     assert all(bool(r[0]) == r[1] for r in rows)
 
 
+def test_quality_tells_lines_of_a_mixed_document_apart(spark, rng):
+    good = [("\n".join(sentence(rng, ENGLISH, 12) for _ in range(int(rng.integers(4, 12)))), 1) for _ in range(60)]
+    junk = [("\n".join(" ### ".join(rng.choice(ENGLISH, 12)) for _ in range(int(rng.integers(4, 12)))), 0) for _ in range(30)]
+    # Bad documents may begin with a good line.
+    junk = [(sentence(rng, ENGLISH, 12) + "\n" + text, 0) for text, _ in junk]
+    model = quality.learn_lines(spark.createDataFrame(good + junk, "text string, quality int"))
+    half = good[0][0] + "\n" + junk[0][0].split("\n", 1)[1]
+    shares = spark.createDataFrame([(half,), (good[1][0],)], "text string").select(quality.quality(F.col("text"), model)["content_share"]).collect()
+    assert 0.2 < shares[0][0] < 0.8 and shares[1][0] == 1
+
+
+def test_lines_to_learn_from_lie_all_over_long_documents():
+    assert quality._runs(50, 240).tolist() == list(range(50))
+    picked = quality._runs(100_000, 240)
+    assert len(picked) == 240 and picked.max() > 50_000 and (np.diff(picked.reshape(-1, quality.RUN)) == 1).all()
+
+
+@pytest.mark.parametrize("copied", ["en", "de"])
+def test_language_sample_is_not_swayed_by_copies(spark, rng, copied):
+    """One text in thousands of copies neither crowds out its language nor the other one."""
+    texts = {"en": ENGLISH, "de": GERMAN}
+    one = sentence(rng, texts[copied], 40)
+    rows = [(i, one, copied) for i in range(6000)] + [(9000 + i, sentence(rng, words, 40), lang) for lang, words in texts.items() for i in range(50)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language.learn_languages(labelled, doc_id="doc_id").languages == ("de", "en")
+    read = language.sampled(labelled, F.col("lang"), F.col("doc_id"), 1500).groupBy("lang").count().collect()
+    assert {r["lang"]: r["count"] for r in read}[copied] < 2000
+
+
+def test_endless_white_space_is_encoded(spark):
+    from tokenizers import Tokenizer
+
+    ranks = packing.read_ranks()
+    text = "a" + " " * 1_500_000 + "b"
+    assert packing.token_encoder(ranks)(text).tolist() == Tokenizer.from_str(ranks.whole).encode(text, add_special_tokens=False).ids
+
+
+def test_many_secrets_in_one_text(spark):
+    text = "x é token = abcdef12 " * 1500 + "user: someone"
+    found = secrets.find_secrets(docs_table(spark, [text])).first()
+    want = [m.span() for m in re.finditer("token = abcdef12", text)]
+    assert [(s["start"], s["end"]) for s in found["alone"]] == want
+    assert [s["kind"] for s in found["spans"]][-1] == "identifier" and len(found["spans"]) == len(want) + 1
+
+
 @pytest.mark.parametrize("capacity", [16, 2048])
 def test_packing_round_trip(spark, odd_texts, capacity):
     ranks = packing.read_ranks()
