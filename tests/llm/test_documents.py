@@ -153,7 +153,8 @@ def test_quality_tells_lines_of_a_mixed_document_apart(spark, rng):
     model = quality.learn_lines(spark.createDataFrame(good + junk, "text string, quality int"))
     half = good[0][0] + "\n" + junk[0][0].split("\n", 1)[1]
     shares = spark.createDataFrame([(half,), (good[1][0],)], "text string").select(quality.quality(F.col("text"), model)["content_share"]).collect()
-    assert 0.2 < shares[0][0] < 0.8 and shares[1][0] == 1
+    own = len(good[0][0].split()) / len(half.split())  # the share of words in good lines
+    assert abs(shares[0][0] - own) < 0.1 and shares[1][0] == 1
 
 
 def test_lines_to_learn_from_lie_all_over_long_documents():
