@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metricfold.functions.timeutil import MICROS_PER_DAY, floor_div
 from metricfold.operators.series import register_new, tags_key
-from metricfold.sinks.tables import append_partitions, replace_table
+from metricfold.sinks.tables import append_partitions, replace_table, staged
 from metricfold.sources import line_protocol, opentsdb, schemaless
 from metricfold.tables import existing_table, job_dir, read_table
 
@@ -96,22 +96,27 @@ def mixed_protocol_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     Steps: quarantine rejected lines and payloads, append points partitioned by
     db, measurement and UTC day, register new series, and write a one-row
-    report of total and affected points. Each table skips the payloads that it
-    already holds itself, so a run that stopped between two tables is completed
-    by the next one, and a rerun appends nothing. The registry and the report
-    are read from the written points (a column-pruned scan), so nothing large
-    is cached. Returns the points of this run's input, read back.
+    report of total and affected points. Payloads are parsed once, into a staged
+    table that the first two steps split. A payload is noted as finished after
+    all steps, and later runs leave it out. Each table also skips the payloads
+    that it already holds itself, so a run that stopped between two tables is
+    completed by the next one, and a rerun appends nothing. The registry and the
+    report are read from the written points (a column-pruned scan), so nothing
+    large is cached. Returns the points of this run's input, read back.
     """
     base = job_dir(spark, root, "schemaless")
-    pts_path, rej_path, reg_path = f"{base}/points", f"{base}/ingest_rejects", f"{base}/series"
+    pts_path, rej_path, reg_path, done_path = f"{base}/points", f"{base}/ingest_rejects", f"{base}/series", f"{base}/finished"
+    carried = ("received_at", "ttl_days")
     src = payloads(spark, root)
-    held = existing_table(spark, rej_path, schemaless.ingest_rejects(src).schema)
-    schemaless.ingest_rejects(_not_in(src, held, "payload_id")).write.mode("append").parquet(rej_path)
+    ids = src.select("payload_id")
+    finished = existing_table(spark, done_path, ids.schema)
     day = F.date_from_unix_date(floor_div(floor_div(F.col("ts_ns"), 1000), MICROS_PER_DAY).cast("int"))
-    schema = schemaless.mixed_points(src, ("received_at", "ttl_days")).withColumn("day", day).schema
-    todo = _not_in(src, existing_table(spark, pts_path, schema), "payload_id")
-    points = schemaless.mixed_points(todo, ("received_at", "ttl_days")).withColumn("day", day)
-    append_partitions(points, pts_path, ["db", "measurement", "day"])
+    with staged(schemaless.judged_lines(_not_in(src, finished, "payload_id"), carried), base) as lines:
+        held = existing_table(spark, rej_path, schemaless.rejected_lines(lines).schema)
+        schemaless.rejected_lines(_not_in(lines, held, "payload_id")).write.mode("append").parquet(rej_path)
+        schema = schemaless.accepted_points(lines, carried).withColumn("day", day).schema
+        todo = _not_in(lines, existing_table(spark, pts_path, schema), "payload_id")
+        append_partitions(schemaless.accepted_points(todo, carried).withColumn("day", day), pts_path, ["db", "measurement", "day"])
     mine = spark.read.schema(schema).parquet(pts_path).join(src.select("payload_id"), "payload_id", "left_semi")
     _registered(series_candidates(mine), reg_path)
     report = mine.agg(
@@ -119,4 +124,5 @@ def mixed_protocol_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("payload_id", "pos").alias("affected_rows"),
     )
     report.write.mode("overwrite").parquet(f"{base}/ingest_report")
+    _not_in(ids.distinct(), finished, "payload_id").write.mode("append").parquet(done_path)
     return mine.select(*line_protocol.POINT_COLUMNS)

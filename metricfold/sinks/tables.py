@@ -7,6 +7,10 @@ leaves the same table as one clean run.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,6 +20,22 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, base: str) -> Iterator[DataFrame]:
+    """``df`` computed once for several writes: a table in a new folder under ``base``, deleted when the block ends.
+
+    It lies on shared storage, so a lost executor costs no second computation.
+    """
+    spark = df.sparkSession
+    path = f"{base}/staged-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 

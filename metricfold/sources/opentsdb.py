@@ -121,3 +121,22 @@ def json_points(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def json_rejects(payloads: DataFrame) -> DataFrame:
     df = _json_items(payloads).where(F.col("reason").isNotNull())
     return df.select("payload_id", F.lit(-1).alias("pos"), F.col("body").alias("raw"), "reason")
+
+
+def json_rows(payloads: DataFrame) -> DataFrame:
+    """Each item of protocol-3 payloads with its parsed parts and ``reason``.
+
+    ``reason`` is NULL for a good item and ``skip`` for one without a usable
+    time or number. An unreadable payload is one row with ``pos`` -1.
+    """
+    df = _json_items(payloads)
+    df = df.select(*payloads.columns, "reason", F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_items"))).alias("pos", "it"))
+    ts = epoch_digits_to_ns(F.col("it.timestamp"))
+    value = F.when(F.col("it.value").rlike(NUMBER), parse_number(F.col("it.value")))
+    return df.select(
+        *payloads.columns, F.coalesce("pos", F.lit(-1)).alias("pos"),
+        metric_to_measurement(F.col("it.metric")).alias("measurement"),
+        F.coalesce(F.col("it.tags"), F.create_map().cast("map<string,string>")).alias("tags"),
+        ts.alias("ts_ns"), value.alias("value"),
+        F.coalesce("reason", F.when(ts.isNull() | value.isNull(), F.lit("skip"))).alias("reason"),
+    )

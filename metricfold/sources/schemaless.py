@@ -50,6 +50,47 @@ def ingest_rejects(payloads: DataFrame) -> DataFrame:
     )
 
 
+def judged_lines(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every accepted or rejected line, item or payload, parsed once.
+
+    A job that needs both sides stores this and splits it with
+    :func:`accepted_points` and :func:`rejected_lines`, which give the rows of
+    :func:`mixed_points` and :func:`ingest_rejects`. ``fields`` is an array of
+    typed fields; ``raw`` is kept for rejected rows only.
+    """
+    number = F.array(F.struct(F.lit("_value").alias("field"), F.struct(
+        F.lit("double").alias("kind"), F.col("value").alias("value_d"), F.lit(None).cast("bigint").alias("value_l"),
+        F.lit(None).cast("string").alias("value_s"), F.lit(None).cast("boolean").alias("value_b"),
+    ).alias("val")))
+
+    def judged(rows: DataFrame, text: str, fields: Column) -> DataFrame:
+        return rows.where(F.col("reason").isNull() | (F.col("reason") != "skip")).select(
+            "payload_id", F.col("pos").cast("int").alias("pos"), "db", "measurement", "tags", "ts_ns", *extra,
+            fields.alias("fields"), F.when(F.col("reason").isNotNull(), F.col(text)).alias("raw"), "reason",
+        )
+
+    lines = judged(line_protocol.parse_line_rows(line_protocol.body_lines(payloads.where(F.col("protocol") == 1))), "text", F.col("fields"))
+    other = payloads.where(~F.col("protocol").isin(1, 2, 3) | F.col("protocol").isNull()).select(
+        "payload_id", F.lit(-1).alias("pos"), "db", *extra, F.col("body").alias("raw"), F.lit("bad_protocol").alias("reason")
+    )
+    return (
+        lines.unionByName(judged(opentsdb.telnet_rows(payloads), "text", number))
+        .unionByName(judged(opentsdb.json_rows(payloads), "body", number))
+        .unionByName(other, allowMissingColumns=True)
+    )
+
+
+def accepted_points(judged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The points among :func:`judged_lines`, one row per field."""
+    rows = judged.where(F.col("reason").isNull()).select("payload_id", "pos", "db", "measurement", "tags", "ts_ns", *extra, F.inline("fields"))
+    return rows.select("*", "val.*").select(*POINT_COLUMNS, *extra)
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The rejects among :func:`judged_lines`."""
+    return judged.where(F.col("reason").isNotNull()).select("payload_id", "pos", "raw", "reason")
+
+
 def point_series_id(measurement: Column, tags: Column) -> Column:
     """``t_`` plus the MD5 of ``measurement,k=v,...`` with tags sorted by key."""
     pairs = F.transform(F.array_sort(F.map_entries(tags)), lambda e: F.concat(e["key"], F.lit("="), e["value"]))
