@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricfold.llm.arrow_text import hashed, scrambled, text_blocks, words
@@ -169,18 +169,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
-def _links(neighbourhoods: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)`` pairs that join the linked sets of each neighbourhood.
+def _compared(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` for each set ``a`` of a cell whose component in that cell starts with another set, ``b``.
 
-    A neighbourhood of any size is cut into blocks, and each task compares two
-    blocks, so memory is bounded and no pair becomes a row unless it links.
+    ``placed`` holds ``cell, set_key, leads``; a set that leads comes first in its cell.
     """
-    sizes = neighbourhoods.join(sets.select("set_key", "n_shingles"), "set_key").groupBy("leader").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    # Few neighbourhoods need more than one block; only those are looked up.
-    large = sent_if_small(stored(sizes.where("blocks > 1"), "large"))
-    placed = neighbourhoods.join(large, "leader", "left").fillna(1, "blocks").withColumn("own", F.pmod(F.hash("set_key"), F.col("blocks")))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("set_key", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
 
     def compare(batches):
         held_cell, held_keys, held_sets = None, [], []
@@ -203,7 +196,52 @@ def _links(neighbourhoods: DataFrame, sets: DataFrame, percent: int) -> DataFram
                 held_sets.append(np.frombuffer(shingles, np.uint64))
         yield from found()
 
-    return placed.join(sets, "set_key").select("cell", "set_key", "shingles").repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint")
+    rows = placed.join(sets, "set_key").select("cell", "leads", "set_key", "shingles")
+    return rows.repartition("cell").sortWithinPartitions("cell", F.desc("leads")).drop("leads").mapInArrow(compare, "a bigint, b bigint")
+
+
+def _links(neighbourhoods: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` pairs that join the linked sets of each neighbourhood.
+
+    A neighbourhood of any size is cut into blocks that fit a task. Each block is
+    first compared within itself and with the leader. Sets found in the leader's
+    component need no comparison among themselves; only the rest of a large
+    neighbourhood is then compared with all of its blocks. No pair becomes a row
+    unless it links.
+    """
+    def blocks(count: Column, shingles: Column) -> Column:
+        return F.coalesce(F.greatest(F.ceil(count / BLOCK_SETS), F.ceil(shingles / BLOCK_SHINGLES)), F.lit(0)).cast("int")
+
+    measured = sets.select("set_key", "n_shingles")
+    sizes = neighbourhoods.join(measured, "set_key").groupBy("leader").agg(blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    # Few neighbourhoods need more than one block; only those are looked up.
+    large = stored(sizes.where("blocks > 1"), "large")
+    leads = F.col("set_key") == F.col("leader")
+    placed = neighbourhoods.join(sent_if_small(large), "leader", "left").fillna(1, "blocks").withColumn("leads", leads)
+    own = F.when(F.col("leads"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.hash("set_key"), F.col("blocks"))))
+    placed = placed.withColumn("own", F.explode(own)).select("set_key", "leads", F.xxhash64("leader", "own").alias("cell"))
+    near = stored(_compared(placed, sets, percent), "near-links")
+    if large.isEmpty():
+        discard(large)
+        return near
+
+    leaders = sent_if_small(large.select("leader"))
+    joined = near.select(F.col("b").alias("leader"), F.col("a").alias("set_key"), F.lit(True).alias("joined")).join(leaders, "leader", "left_semi").distinct()
+    split = neighbourhoods.join(leaders, "leader").where(~leads).join(joined, ["leader", "set_key"], "left").fillna(False, "joined")
+    split = stored(split.join(measured, "set_key"), "split")
+    counts = split.groupBy("leader").agg(*(
+        blocks(F.count_if(side), F.sum(F.when(side, F.col("n_shingles")))).alias(name) for name, side in (("rests", ~F.col("joined")), ("joins", F.col("joined")))
+    ))
+    counts = stored(counts.where("rests > 0"), "counts")
+    # Blocks of the rest are numbered below 0, those of the leader's component from 0 on; two of the latter never meet.
+    rest = split.join(sent_if_small(counts), "leader")
+    rest = rest.withColumn("own", F.when(F.col("joined"), F.pmod(F.hash("set_key"), F.col("joins"))).otherwise(-1 - F.pmod(F.hash("set_key"), F.col("rests"))))
+    rest = rest.withColumn("other", F.explode(F.sequence(-F.col("rests"), F.when(F.col("joined"), F.lit(-1)).otherwise(F.col("joins") - 1), F.lit(1))))
+    rest = stored(rest.select("set_key", F.lit(False).alias("leads"), F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell")), "rest")
+    links = stored(near.union(_compared(sent_if_small(rest), sets, percent)), "links")
+    for spent in (large, near, split, counts, rest):
+        discard(spent)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -236,7 +274,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["id"]) & (docs["text_key"] == wanted["text_key"])).select("set_key", "text")
     sets = stored(texts.mapInArrow(take, "set_key bigint, n_shingles bigint, shingles binary"), "sets")
 
-    roots = components(stored(_links(neighbourhoods, sets, percent), "links"))
+    roots = components(_links(neighbourhoods, sets, percent))
     discard(sets)
     named = firsts.select("set_key", "first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     smallest = named.groupBy("root").agg(F.min("first").alias("smallest"))

@@ -103,6 +103,27 @@ def test_blocks_of_large_groups_lose_no_link(spark, rng, monkeypatch):
     assert sorted(tuple(r)[:3] for r in got) == plain_groups(texts, 4, 85)
 
 
+def test_large_families_are_compared_with_their_leader_first(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    word_sets = [range(100), *([*range(i), *range(i + 1, 100)] for i in range(0, 60, 2)), *(range(k, 100 + k) for k in range(5, 40, 5)), *(range(k, 100 + k) for k in range(60, 90, 10))]
+    sets = spark.createDataFrame([(i, len(w), np.array(w, np.uint64).tobytes()) for i, w in enumerate(word_sets)], "set_key bigint, n_shingles bigint, shingles binary")
+    family = sets.select(F.lit(0).cast("bigint").alias("leader"), "set_key")
+    placed, compared = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda rows, *how: placed.append(rows.count()) or compared(rows, *how))
+    roots = near_duplicates.components(near_duplicates._links(family, sets, 85))
+    got = {r["node"]: r["root"] for r in roots.collect()}
+    want = list(range(len(word_sets)))
+    for i, a in enumerate(map(set, word_sets)):
+        for j, b in enumerate(map(set, word_sets[:i])):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((want[i], want[j]))
+                want = [low if r == high else r for r in want]
+    assert [got.get(i, i) for i in range(len(want))] == want and len(set(want)) > 1
+    # Sets near the leader are placed once at first, and then once for each block of the rest.
+    blocks = -(-len(word_sets) // 4)
+    assert placed[0] == len(word_sets) - 1 + blocks and placed[1] < len(word_sets) * blocks // 2
+
+
 def test_one_document_of_each_group_stays(spark, odd_texts):
     docs = docs_table(spark, odd_texts)
     docs = docs.union(docs)
