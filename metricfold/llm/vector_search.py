@@ -5,7 +5,8 @@ has that sign. A query's terms are sorted by the most they can add to a score.
 Those that together stay below the k-th best score so far are not essential: a
 vector found only there cannot enter the result. The essential lists are
 traversed; other terms are looked up only for vectors that are still competitive.
-Vectors are dealt into shards, queries into blocks, and the shards' best are merged.
+Vectors are dealt into shards, each moved once. Every shard's task holds its
+vectors while all queries pass by in batches, and the shards' best are merged.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most components in a shard and most queries in a block, which bound a task's memory; small tables get about MIN_TASKS tasks.
-SHARD, BLOCK, MIN_TASKS = 1 << 21, 4096, 24
+#: Most components in a shard, which bound a task's memory to some hundred MB; small tables get MIN_TASKS shards.
+SHARD, MIN_TASKS = 1 << 22, 24
 #: Terms that are always traversed, as they give the first bound.
 LEADING = 8
 #: Terms that aren't essential are looked up row by row where fewer than one row in so many is competitive.
@@ -81,9 +82,8 @@ class Shard:
         return found
 
 
-def _matrix(column: pa.ChunkedArray, width: int, number: type) -> np.ndarray:
+def _matrix(column: pa.ListArray, width: int, number: type) -> np.ndarray:
     """Vectors as rows; shorter ones are filled with zeros."""
-    column = column.combine_chunks()
     lengths = np.diff(column.offsets.to_numpy())
     matrix = np.zeros((len(column), width), number)
     matrix[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
@@ -106,24 +106,30 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_i
     total, asked, width, most = rows.agg(F.count("*"), F.count(F.when(F.col("is query"), 1)), F.max(F.size("x")), largest).first()
     # Floating-point numbers hold whole sums exactly below 2^24 and 2^53.
     number = next((n for n, limit in ((np.float32, 1 << 24), (np.float64, 1 << 53)) if (width or 0) * (most or 0) ** 2 < limit), np.int64)
-    blocks = max(1, -(-asked // BLOCK), min(4, asked))
-    shards = max(1, -(-total * (width or 1) // SHARD), min(-(-MIN_TASKS // blocks), total))
-
-    candidates = rows.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select("shard", "block", "id", "x")
-    wanted = rows.where("`is query`").select("id", "x").distinct().withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select("shard", "block", "id", "x")
-
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if asked.num_rows and held.num_rows:
-            shard = Shard(held.column("id").to_numpy(), _matrix(held.column("x"), width, number))
-            ids, asked_rows = asked.column("id").to_numpy(), _matrix(asked.column("x"), width, number)
+    shards = max(1, -(-total * (width or 1) // SHARD), min(MIN_TASKS, total))
+
+    candidates = rows.select(F.pmod(F.hash("id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "id", "x")
+    wanted = rows.where("`is query`").select("id", "x").distinct().select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "x")
+
+    def search(batches):
+        """The task's vectors come first and are held as its shard; then all queries pass by."""
+        held, shard = [], None
+        for batch in batches:
+            ids, asks = batch.column("id").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            matrix = _matrix(batch.column("x"), width or 0, number)
+            if not asks.all():
+                held.append((ids[~asks], matrix[~asks]))
+            if not asks.any() or not held and shard is None:
+                continue
+            if shard is None:
+                shard, held = Shard(*(np.concatenate(parts) for parts in zip(*held))), []
+            ids, matrix, found = ids[asks], matrix[asks], []
             for start in range(0, len(ids), TOGETHER):
                 own = ids[start : start + TOGETHER]
-                for query_id, (at, scores) in zip(own, shard.top(asked_rows[start : start + TOGETHER], own, k)):
-                    for name, part in (("query_id", np.full(len(at), query_id)), ("vec_id", shard.ids[at]), ("score", scores)):
-                        found[name].append(part)
-        return pa.table({name: np.concatenate(parts) if parts else np.zeros(0, np.int64) for name, parts in found.items()})
+                found += [(np.full(len(at), query_id), shard.ids[at], scores) for query_id, (at, scores) in zip(own, shard.top(matrix[start : start + TOGETHER], own, k))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts)) for parts in zip(*found)], names=["query_id", "vec_id", "score"])
 
-    best = wanted.groupBy("shard", "block").cogroup(candidates.groupBy("shard", "block")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    dealt = candidates.union(wanted).repartitionById(shards, "shard").sortWithinPartitions("asks")
+    best = dealt.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     merged = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return merged.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
