@@ -27,9 +27,9 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         start = stop
 
 
-def in_blocks(work: Callable[[pa.Array], pa.Array], texts: pa.Array, kind: pa.DataType) -> pa.Array:
-    """``work`` applied block by block; ``kind`` is the type of its result, for a batch without rows."""
-    done = [work(texts.slice(start, length)).cast(kind) for start, length in text_blocks(texts)]
+def in_blocks(work: Callable[[pa.Array], pa.Array], texts: pa.Array, kind: pa.DataType, limit: int = BLOCK_BYTES) -> pa.Array:
+    """``work`` applied to blocks of about ``limit`` bytes; ``kind`` is the type of its result, for a batch without rows."""
+    done = [work(texts.slice(start, length)).cast(kind) for start, length in text_blocks(texts, limit)]
     return pa.concat_arrays(done) if done else pa.array([], kind)
 
 

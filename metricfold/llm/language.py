@@ -22,6 +22,9 @@ from metricfold.llm.workspace import sampled
 
 GRAM = 5
 UNKNOWN = "und"
+#: Bytes of text whose n-grams are looked up at once; each takes some 80 bytes of memory meanwhile.
+LOOKUP_BYTES = 512 << 10
+_FOUND = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("coverage", pa.float64()), ("grams", pa.int64())])
 _HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _KEPT = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
@@ -78,6 +81,18 @@ class LanguageFilter:
         rates = self.false_rates[:, None]
         return np.clip((found - rates * total) / (1 - np.minimum(rates, 0.99)), 0, total), total
 
+    def identify(self, texts: pa.Array) -> pa.Array:
+        """Language, score, coverage and number of n-grams of each text, worked on in small blocks."""
+
+        def block(texts: pa.Array) -> pa.Array:
+            found, total = self.counts(texts)
+            order = np.sort(found, axis=0)[::-1]
+            second = order[1] if len(order) > 1 else np.zeros(len(texts))
+            names = pa.array(self.languages).take(pa.array(found.argmax(axis=0)))
+            return pa.StructArray.from_arrays([names, pa.array(order[0] / np.maximum(order[0] + second, 1e-9)), pa.array(order[0] / np.maximum(total, 1)), pa.array(total)], fields=list(_FOUND))
+
+        return in_blocks(block, texts, _FOUND, LOOKUP_BYTES)
+
 
 def _slots(codes: np.ndarray, factor: int, bits: int) -> np.ndarray:
     return (codes * np.uint64(factor)) >> np.uint64(64 - bits)
@@ -121,18 +136,10 @@ def language_of(text: Column, model: LanguageFilter) -> Column:
     was learned get ``und`` with zeros. A text none of whose n-grams is known
     gets the first language with score 0. Ties go to the first language by name.
     """
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("coverage", pa.float64()), ("grams", pa.int64())])
-
-    def identify(texts: pa.Array) -> pa.Array:
-        found, total = model.counts(texts)
-        order = np.sort(found, axis=0)[::-1]
-        second = order[1] if len(order) > 1 else np.zeros(len(texts))
-        names = pa.array(model.languages).take(pa.array(found.argmax(axis=0)))
-        return pa.StructArray.from_arrays([names, pa.array(order[0] / np.maximum(order[0] + second, 1e-9)), pa.array(order[0] / np.maximum(total, 1)), pa.array(total)], fields=list(kind))
 
     @F.arrow_udf("lang string, score double, coverage double, grams bigint")
     def predict(texts: pa.Array) -> pa.Array:
-        return in_blocks(identify, texts, kind)
+        return model.identify(texts)
 
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("coverage"), F.lit(0).cast("bigint").alias("grams"))
     if not model.languages:

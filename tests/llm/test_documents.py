@@ -1,6 +1,7 @@
 """Document operators on small made-up texts, with odd rows, against plain Python versions."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -379,3 +380,14 @@ def test_empty_tables(spark):
         docs.select(toxicity.toxicity(F.col("text"), toxicity.learn_toxicity(labels))),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_language_lookup_takes_little_memory_for_a_large_batch():
+    model = language.LanguageFilter.build({"en": np.arange(1000, dtype=np.uint64), "de": np.arange(500, 1500, dtype=np.uint64)}, 12)
+    texts = pa.array(["some words of a text " * 100] * 2000)
+    tracemalloc.start()
+    found = model.identify(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2000 and len(set(map(str, found.to_pylist()))) == 1
+    assert peak < 100e6
