@@ -18,7 +18,7 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_subscribe(spark: SparkSession, root: str, topics=(fd.DEFAULT_TOPIC,), start: str = "earliest",
                     group: str = "subscriber") -> DataFrame:
-    return feed_stream.subscribe(spark, root, group, topics, start)
+    return feed_stream.subscribe(spark, root, group, topics, start, max_files=None)
 
 
 def topic_query(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def topic_meta_events(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_resume(spark: SparkSession, root: str) -> DataFrame:
     """Every message that each consumer group gets when it goes on from its last commit."""
-    return feed_stream.resume_groups(spark, root)
+    return feed_stream.resume_groups(spark, root, max_files=None)
 
 
 def topic_seek(spark: SparkSession, root: str, offsets: dict[int, int] | None = None,
@@ -56,7 +56,7 @@ def topic_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_replicate(spark: SparkSession, root: str, exclude_origin: bool = True) -> DataFrame:
-    return feed_stream.replicate(spark, root, fd.DEFAULT_TOPIC, exclude_origin)
+    return feed_stream.replicate(spark, root, fd.DEFAULT_TOPIC, exclude_origin, max_files=None)
 
 
 # Reference SQL (DuckDB dialect) over the landed tables, used by the tests.

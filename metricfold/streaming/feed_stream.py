@@ -20,11 +20,11 @@ from metricfold.sinks.tables import rebalanced
 from metricfold.tables import existing_table, job_dir, read_table, stream_table
 
 
-def feed_stream(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, root: str, max_files: int | None = 1) -> DataFrame:
     return stream_table(spark, root, "change_feed", max_files)
 
 
-def subscribe(spark: SparkSession, root: str, group: str, topics=(fd.DEFAULT_TOPIC,), start: str = "earliest") -> DataFrame:
+def subscribe(spark: SparkSession, root: str, group: str, topics=(fd.DEFAULT_TOPIC,), start: str = "earliest", max_files: int | None = 1) -> DataFrame:
     """Run consumer ``group`` over everything available and return all it has delivered.
 
     ``start="latest"`` delivers only messages written after the subscription
@@ -35,7 +35,7 @@ def subscribe(spark: SparkSession, root: str, group: str, topics=(fd.DEFAULT_TOP
     processed again delivers nothing twice.
     """
     base = job_dir(spark, root, "topics", group)
-    s = feed_stream(spark, root).where(F.col("topic").isin(*topics))
+    s = feed_stream(spark, root, max_files).where(F.col("topic").isin(*topics))
     if start == "latest":
         since = _subscription_time(spark, f"{base}/subscribed_at")
         s = s.where(F.col("written_at") > F.lit(since))
@@ -76,7 +76,7 @@ def _log(messages: DataFrame, delivered: str, batch_id: int) -> None:
     messages.repartitionByRange("offset").sortWithinPartitions("offset").write.mode("overwrite").parquet(f"{delivered}/batch={batch_id}")
 
 
-def resume_groups(spark: SparkSession, root: str, sink: Callable[[DataFrame, int], None] | None = None, max_files: int = 1, name: str = "resumed") -> DataFrame:
+def resume_groups(spark: SparkSession, root: str, sink: Callable[[DataFrame, int], None] | None = None, max_files: int | None = 1, name: str = "resumed") -> DataFrame:
     """Serve every consumer group from its last commit on, and return what has been delivered and committed.
 
     A group starts at the offset it had committed when these consumers first ran,
@@ -127,7 +127,7 @@ def _rows_before(spark: SparkSession, path: str, batch_id: int | None = None) ->
     return rows.join(F.broadcast(newest), ["day", "batch"], "left_semi")
 
 
-def replicate(spark: SparkSession, root: str, topic: str = fd.DEFAULT_TOPIC, exclude_origin: bool = True, max_files: int = 1) -> DataFrame:
+def replicate(spark: SparkSession, root: str, topic: str = fd.DEFAULT_TOPIC, exclude_origin: bool = True, max_files: int | None = 1) -> DataFrame:
     """Replicate a topic into a target table, merging each micro-batch into the days that it changes.
 
     The target is stored by day of its rows. A micro-batch reads the days it has
