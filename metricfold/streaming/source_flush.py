@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricfold.functions.timeutil import window_end
 from metricfold.sources import opentsdb
-from metricfold.tables import job_dir, stream_table
+from metricfold.tables import job_dir, spread_rows, stream_table
 
 #: The database of each source; OTHER takes the rest.
 DATABASES = {"sdk": "collectd_tsdb", "http-write": "icinga2_tsdb", "ws-schemaless": "tcollector_tsdb"}
@@ -44,7 +44,7 @@ def flushes(lines: DataFrame, size: int) -> DataFrame:
 class SourceFlush:
     """The stream over one landed folder and what it has flushed."""
 
-    def __init__(self, spark: SparkSession, root: str, size: int = 20, interval: int = 3600, dbs: dict[str, str] | None = None, max_files: int = 1):
+    def __init__(self, spark: SparkSession, root: str, size: int = 20, interval: int = 3600, dbs: dict[str, str] | None = None, max_files: int | None = 1):
         self.spark, self.root, self.size, self.interval, self.max_files = spark, root, size, interval, max_files
         self.dbs = DATABASES if dbs is None else dbs
         self.base = job_dir(spark, root, "stream", f"source_flush_{size}_{interval}")
@@ -53,7 +53,7 @@ class SourceFlush:
         """Read everything available and stop, or go on with a micro-batch ``every`` so often; returns the query."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = opentsdb.telnet_rows(batch).where(F.trim("raw") != "version")
+            rows = opentsdb.telnet_rows(spread_rows(batch)).where(F.trim("raw") != "version")
             good = F.col("reason").isNull()
             point = [F.when(good, F.col(c)).alias(c) for c in ("measurement", "tags", "ts_ns", "value")]
             lines = rows.select("source", window_end("received_at", self.interval).alias("tick"), "received_at", "payload_id", "pos", *point, self._db())
@@ -92,6 +92,6 @@ class SourceFlush:
 
 def source_batch_flush(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over everything available and return every batch with its source's database."""
-    job = SourceFlush(spark, root)
+    job = SourceFlush(spark, root, max_files=None)
     job.run().awaitTermination()
     return job.flushed().select("source", "batch", "db", "closed_by", "flushed_at", "lines", "points")
