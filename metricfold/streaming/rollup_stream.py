@@ -16,7 +16,7 @@ from metricfold.functions.values import is_finite
 from metricfold.operators import points as pt
 from metricfold.sinks.tables import rebalanced
 from metricfold.sources import schemaless
-from metricfold.tables import job_dir, stream_table
+from metricfold.tables import job_dir, spread_rows, stream_table
 
 #: Seconds in the windows of each tier.
 TIERS = {"minute": 60, "hour": 3600, "day": 86_400}
@@ -47,7 +47,7 @@ def rollups(values: DataFrame) -> DataFrame:
     )
 
 
-def stream_rollups(spark: SparkSession, root: str, max_files: int = 1, name: str = "rollups") -> DataFrame:
+def stream_rollups(spark: SparkSession, root: str, max_files: int | None = 1, name: str = "rollups") -> DataFrame:
     """Run the stream over everything available and return the current rollups.
 
     Both tables get a folder per micro-batch, which a replayed one replaces. Only
@@ -57,7 +57,7 @@ def stream_rollups(spark: SparkSession, root: str, max_files: int = 1, name: str
     values, rolled = f"{base}/values", f"{base}/rollups"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        points = pt.with_series(schemaless.mixed_points(batch)).withColumn("value", pt.number())
+        points = pt.with_series(schemaless.mixed_points(spread_rows(batch))).withColumn("value", pt.number())
         points = points.select(*SERIES, "ts_ns", "payload_id", "pos", F.when(is_finite("value"), F.col("value")).alias("value"), floor_div("ts_ns", 86_400 * 10**9).alias("day"))
         rebalanced(points, ["day"]).write.mode("overwrite").partitionBy("day").parquet(f"{values}/batch={batch_id}")
         held = spark.read.schema(_VALUES).parquet(values).where(F.col("batch") <= batch_id)
