@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import at
+from helpers import at, statsd_table
 from metricfold.plans import stream_jobs, topic_jobs
 from metricfold.tables import job_dir
 
@@ -37,3 +37,12 @@ def test_small_files_are_read_together(spark, job, place, count):
     assert rows > 0 and count in (None, rows)
     batches = [x for x in os.listdir(job_dir(spark, root, *place).removeprefix("file:")) if x.startswith("batch=")]
     assert batches == ["batch=0"]
+
+
+@pytest.mark.parametrize("job, place", [(stream_jobs.stream_statsd_state, "statsd_totals_3600"), (stream_jobs.stream_statsd_window, "statsd_window")])
+def test_small_files_of_lines_are_read_together(spark, job, place):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    statsd_table(spark, [(i, 0, i, f"a:{i}|c") for i in range(20)]).repartition(5, "packet_id").write.parquet(os.path.join(root, "statsd_lines.parquet"))
+    assert job(spark, root).count() > 0
+    batches = [x for x in os.listdir(job_dir(spark, root, "stream", place, "checkpoint", "commits").removeprefix("file:")) if x.isdigit()]
+    assert set(batches) <= {"0", "1"}  # all lines, then the windows that they closed
