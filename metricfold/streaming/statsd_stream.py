@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from metricfold.operators.statsd_agg import TIMING_FIELDS, TIMING_TYPES, counter_contribution, flush_points, timing_weight
 from metricfold.sources import statsd
+from metricfold.streaming.state_store import on_disk_state
 from metricfold.tables import job_dir, read_table, stream_table
 
 WATERMARK = "10 minutes"
@@ -73,7 +74,7 @@ def fields_of(aggs: DataFrame) -> DataFrame:
 
 
 def stream_flush(
-    spark: SparkSession, root: str, interval: int = 5, delay: str = "1 day", max_files: int = 1, name: str = "statsd_window"
+    spark: SparkSession, root: str, interval: int = 5, delay: str = "1 day", max_files: int | None = 1, name: str = "statsd_window"
 ) -> DataFrame:
     """Run the streaming flush over everything available and return the flushed table.
 
@@ -89,14 +90,15 @@ def stream_flush(
         .dropDuplicatesWithinWatermark(["packet_id", "line_no"])
     )
     closed = fields_of(window_aggregates(statsd.statsd_samples(lines), interval))
-    q = (
-        closed.writeStream.outputMode("append").format("parquet")
-        .option("path", f"{base}/closed")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    with on_disk_state(spark):
+        q = (
+            closed.writeStream.outputMode("append").format("parquet")
+            .option("path", f"{base}/closed")
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
     done = spark.read.schema(closed.schema).parquet(f"{base}/closed")
     last = done.agg(F.max("window_end")).first()[0]
     rest = read_table(spark, root, "statsd_lines")
