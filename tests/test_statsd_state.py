@@ -108,3 +108,19 @@ def test_template_flush_quarantines_with_its_own_tag_rule(spark):
     flushed = statsd_jobs.statsd_template_flush(spark, root).collect()
     assert [r["tags"]["env"] for r in flushed] == ["prod"]
     assert [r["packet_id"] for r in spark.read.parquet(job_dir(spark, root, "statsd", "template_rejects")).collect()] == [2]
+
+
+def test_template_flush_aggregates_lines_parsed_once(spark, monkeypatch):
+    """Points and percentiles read parsed samples, which are gone afterwards."""
+    root, plans, whole = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], statsd_agg.field_points
+
+    def seen(samples, *rest):
+        plans.append(samples._jdf.queryExecution().executedPlan().toString())
+        return whole(samples, *rest)
+
+    monkeypatch.setattr(statsd_agg, "field_points", seen)
+    statsd_table(spark, [(1, 0, 1, "a.b.c:3|ms"), (1, 0, 1, "a.b.c:3|ms"), (2, 0, 1, "a.b.c:5|ms")]).write.parquet(os.path.join(root, "statsd_lines.parquet"))
+    (point,) = statsd_jobs.statsd_template_flush(spark, root).collect()
+    assert (point["fields"]["c_count"], point["fields"]["c_sum"], point["fields"]["c_90_percentile"]) == (2, 8, 5)
+    assert len(plans) == 1 and "Generate" not in plans[0]
+    assert not [x for x in os.listdir(job_dir(spark, root, "statsd").removeprefix("file:")) if x.startswith("staged")]
