@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricfold.operators import statsd_agg
 from metricfold.sources import statsd
@@ -141,6 +142,14 @@ def test_idle_expiry_restarts_after_ttl(spark):
     assert got == [90, 90, 90, 90, 45]
 
 
+def test_idle_expiry_deals_flushes_over_many_tasks(spark):
+    rows = [(i, 0, 0, f"c{i}:1|c") for i in range(200)] + [(200, 0, 3000, "c0:1|c")]
+    out = statsd_agg.statsd_idle_expiry(samples(spark, rows))
+    parts = out.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 200 * 601
+    assert max(r["count"] for r in parts) < 200 * 601 / 4
+
+
 def test_cumulative_carries_state(spark):
     rows = [(1, 0, 1, "c:1|c"), (1, 1, 1, "g:10|g"), (2, 0, 11, "g:+5|g"), (2, 1, 11, "s:a|s"), (3, 0, 16, "s:a|s:b|s")]
     out = statsd_agg.statsd_cumulative(samples(spark, rows), interval=5).collect()
