@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricfold.operators import statsd_agg
+from metricfold.plans import statsd_jobs
 from metricfold.sources import statsd
 
 from helpers import statsd_table
@@ -160,6 +161,14 @@ def test_cumulative_carries_state(spark):
     assert ("s", 10) not in by
 
 
+def test_cumulative_parses_lines_once(spark, tmp_path, monkeypatch):
+    statsd_table(spark, [(1, 0, 1, "c:1|c"), (2, 0, 7200, "s:a|s")]).write.parquet(str(tmp_path / "statsd_lines.parquet"))
+    make, read = statsd_agg.window_state, []
+    monkeypatch.setattr(statsd_agg, "window_state", lambda parsed, interval: read.extend(parsed.inputFiles()) or make(parsed, interval))
+    assert statsd_jobs.statsd_cumulative(spark, str(tmp_path)).count() == 4
+    assert read and not any("statsd_lines.parquet" in f for f in read)
+
+
 def test_set_approx_close_to_exact(spark):
     rows = [(1, i, 0, f"s:m{i % 3000}|s") for i in range(6000)]
     r = one_key(statsd_agg.statsd_set_approx(samples(spark, rows)))
